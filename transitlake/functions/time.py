@@ -18,7 +18,10 @@ MICROS = 1_000_000
 # ISO 8601 accepted by parse_event_time: date, 'T' or one space, time, an
 # optional fraction of 1 to 6 digits and an optional 'Z' or +-HH:MM offset.
 _ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c) -> Column:
@@ -40,7 +43,7 @@ def parse_event_time(text) -> Column:
     Surrounding white space is trimmed. Impossible dates and times (month 13,
     hour 24, 29 February of a common year) give null rather than an error.
     """
-    t = F.trim(_col(text))
+    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
 
     def part(i: int) -> Column:
         return F.regexp_extract(t, _ISO_PATTERN, i)
@@ -57,7 +60,7 @@ def parse_event_time(text) -> Column:
 def local_wall_clock(ts, offset: str = LOCAL_OFFSET) -> Column:
     """The wall-clock time of an instant at a fixed offset, as timestamp_ntz."""
     shift = offset_seconds(offset) * MICROS
-    return F.timestampadd("MICROSECOND", F.unix_micros(_col(ts)) + F.lit(shift), _EPOCH_NTZ)
+    return F.timestampadd("MICROSECOND", F.unix_micros(_col(ts)) + F.lit(shift), _epoch_ntz())
 
 
 def local_date(ts, offset: str = LOCAL_OFFSET) -> Column:
@@ -91,7 +94,7 @@ def format_local_iso(ts, offset: str = LOCAL_OFFSET) -> Column:
 def utc_minute_text(ts, shift_seconds: int = 0) -> Column:
     """UTC text YYYY-MM-DDTHH:MM of an instant moved by shift_seconds; seconds cut off."""
     shifted = F.timestampadd(
-        "MICROSECOND", F.unix_micros(_col(ts)) + F.lit(shift_seconds * MICROS), _EPOCH_NTZ
+        "MICROSECOND", F.unix_micros(_col(ts)) + F.lit(shift_seconds * MICROS), _epoch_ntz()
     )
     return F.date_format(shifted, "yyyy-MM-dd'T'HH:mm")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transitlake.jobs import expected_sql
 from transitlake.jobs.common import landed_hours, pings
 from transitlake.plans import enrich as plan
 from transitlake.runtime import work_dir
@@ -29,3 +30,7 @@ def enrich_pings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path, _ = build_sensor_table(spark, data_dir)
     return read_table(spark, path)
+
+
+# Expected result of enrich_pings_load, as DuckDB SQL over the input tables.
+ENRICHED_SENSOR_ROWS_SQL = expected_sql.ENRICHMENT_CTES + " SELECT * FROM sensor_rows"

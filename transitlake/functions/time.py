@@ -60,7 +60,7 @@ def parse_event_time(text) -> Column:
 def local_wall_clock(ts, offset: str = LOCAL_OFFSET) -> Column:
     """The wall-clock time of an instant at a fixed offset, as timestamp_ntz."""
     shift = offset_seconds(offset) * MICROS
-    return F.timestampadd("MICROSECOND", F.unix_micros(_col(ts)) + F.lit(shift), _epoch_ntz())
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)) + F.lit(shift), _epoch_ntz())
 
 
 def local_date(ts, offset: str = LOCAL_OFFSET) -> Column:
@@ -93,7 +93,7 @@ def format_local_iso(ts, offset: str = LOCAL_OFFSET) -> Column:
 
 def utc_minute_text(ts, shift_seconds: int = 0) -> Column:
     """UTC text YYYY-MM-DDTHH:MM of an instant moved by shift_seconds; seconds cut off."""
-    shifted = F.timestampadd(
+    shifted = F.timestamp_add(
         "MICROSECOND", F.unix_micros(_col(ts)) + F.lit(shift_seconds * MICROS), _epoch_ntz()
     )
     return F.date_format(shifted, "yyyy-MM-dd'T'HH:mm")

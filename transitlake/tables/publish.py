@@ -9,7 +9,14 @@ from transitlake.schemas import SENSOR_SCHEMA
 from transitlake.tables.sensor import LOAD
 
 EXPORT_FORMATS = ("csv", "parquet")
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true"}
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": "\"",
+    "quote": "\"",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_table(df: DataFrame, uri: str, file_format: str, partition_by: str | None = LOAD) -> None:

@@ -63,18 +63,20 @@ def write_loads(df: DataFrame, path: str, expected: T.StructType = SENSOR_SCHEMA
     )
 
 
-def append_load(df: DataFrame, path: str, load_id: int, expected: T.StructType = SENSOR_SCHEMA) -> bool:
-    """Append one batch as load `load_id`; create the table on first use.
-
-    An empty batch is skipped (no new load, returns False). Appending a load
-    id again replaces that load. A batch whose schema differs from the
-    table's raises SchemaMismatch.
+def append_load(df: DataFrame, path: str, load_id: int | None = None, expected: T.StructType = SENSOR_SCHEMA) -> bool:
+    """Append a batch to the table as numbered loads; create the table on first use.
+
+    With load_id every row of the batch becomes that load; without it the
+    batch carries its own load_id column and may hold several loads, each
+    written as its own partition. An empty batch is skipped (no new load,
+    returns False). Appending a load id again replaces that load. A batch
+    whose schema differs from the table's raises SchemaMismatch.
     """
-    batch = df.withColumn(LOAD, F.lit(load_id).cast(expected[LOAD].dataType)) if LOAD not in df.columns else df
+    batch = df if load_id is None else df.withColumn(LOAD, F.lit(load_id).cast(expected[LOAD].dataType))
     check_schema(batch, expected)
     if batch.isEmpty():
         return False
-    write_loads(batch.where(F.col(LOAD) == load_id), path, expected)
+    write_loads(batch, path, expected)
     return True
 
 

@@ -51,12 +51,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Checkpoint a lookup side, then broadcast it only if it has at most max_rows rows.
+    """Broadcast a lookup side only after counting it: at most max_rows rows.
 
-    Beyond the bound the side is returned as is and Spark shuffles both sides
-    of the join on its keys (with adaptive skew handling).
+    The side is small by construction (derived from landed hourly or
+    per-key tables), so counting it is one cheap job. Beyond the bound it is
+    returned as is, and Spark shuffles both sides of the join on its keys
+    (adaptive execution then splits skewed partitions).
     """
-    side = cut_lineage(df)
-    if side.count() <= max_rows:
-        return F.broadcast(side)
-    return side
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -50,11 +50,19 @@ def write_loads(df: DataFrame, path: str, expected: T.StructType = SENSOR_SCHEMA
     """
     check_schema(df, expected)
     spark = df.sparkSession
-    if table_exists(spark, path):
-        stored = spark.read.option("pathGlobFilter", "*.parquet").parquet(path).schema
-        stored_cols = _shape(T.StructType([stored[f.name] for f in expected.fields if f.name in stored.fieldNames()]))
-        if [n for n, _ in _shape(stored)] != [n for n, _ in _shape(expected)] or stored_cols != _shape(expected):
-            raise SchemaMismatch(f"stored table schema {_shape(stored)} differs from {_shape(expected)}")
+    # Hash-partition on the load so each load is written by one task (one file
+    # per load and task) while different loads are written in parallel. An
+    # explicit partition count keeps adaptive execution from merging the
+    # writers into one task.
+    writers = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    df = df.repartition(writers, LOAD)
+    if not table_exists(spark, path):
+        # A new table has no loads to replace: write it directly, without staging.
+        df.write.mode("append").partitionBy(LOAD).parquet(path)
+        return
+    stored = spark.read.option("pathGlobFilter", "*.parquet").parquet(path).schema
+    if _shape(stored) != _shape(expected):
+        raise SchemaMismatch(f"stored table schema {_shape(stored)} differs from {_shape(expected)}")
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -42,19 +42,19 @@ def parse_event_time(text) -> Column:
 
     Surrounding white space is trimmed. Impossible dates and times (month 13,
     hour 24, 29 February of a common year) give null rather than an error.
+    One regular expression validates the layout; the text is then normalised
+    ('T' separator, 'Z' when no offset is written) and parsed once, with a
+    fraction of 1 to 6 digits optional.
     """
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, _ISO_PATTERN, i)
-
-    fraction = F.rpad(F.concat(F.lit("."), F.substring(part(3), 2, 6)), 7, "0")
-    offset = F.when(part(4).isin("", "Z"), F.lit("+00:00")).otherwise(part(4))
-    canonical = F.when(
+    t = F.btrim(_col(text), F.lit(" \t\n\r\f\u000b"))
+    has_offset = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    canonical = F.concat(
+        F.substring(t, 1, 10), F.lit("T"), F.substring(t, 12, 64), F.when(has_offset, F.lit("")).otherwise(F.lit("Z"))
+    )
+    return F.when(
         t.rlike(_ISO_PATTERN),
-        F.concat(part(1), F.lit("T"), part(2), fraction, offset),
+        F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")),
     )
-    return F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
 
 
 def local_wall_clock(ts, offset: str = LOCAL_OFFSET) -> Column:

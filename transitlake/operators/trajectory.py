@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.geo import interpolation_ratio, lerp
 from transitlake.functions.time import parse_event_time
-from transitlake.sources.routes import with_parsed_stops
+from transitlake.sources.routes import read_routes, with_parsed_stops
 
 MICROS = 1_000_000
 GRID_STEP_S = 30
@@ -63,29 +63,51 @@ def route_segments(offsets: DataFrame) -> DataFrame:
     )
 
 
+def stop_flags(stops: DataFrame) -> DataFrame:
+    """Stops plus per-route validity flags, from windows over each route (seq order).
+
+    _null: some stop of the route lacks a time or coordinates.
+    _dec: some stop is earlier than the one before it.
+    Each stop's time is parsed once; the flags are window aggregates, so
+    no expression is evaluated more than once per stop.
+    """
+    order = Window.partitionBy("route_id").orderBy("seq")
+    route = Window.partitionBy("route_id")
+    us = F.unix_micros("stop_ts")
+    flagged = stops.withColumn("_dec_here", F.coalesce(us < F.lag(us).over(order), F.lit(False)))
+    missing = F.col("stop_ts").isNull() | F.col("stopLat").isNull() | F.col("stopLon").isNull()
+    return flagged.withColumn("_null", F.max(missing).over(route)).withColumn("_dec", F.max("_dec_here").over(route)).drop("_dec_here")
+
+
 def route_status(route_files: DataFrame) -> DataFrame:
     """Per route file: stops (array size, null when unparsable) and the first failing check.
 
     status is 'unparsable', 'one_stop' (fewer than two stops), 'null_field'
     (a stop without time or coordinates), 'backwards' (a stop earlier than
-    the previous one) or 'ok'. Equal consecutive times are ok. Checks run on
-    the parsed array with higher-order functions: no explode, no shuffle.
+    the previous one) or 'ok'. Equal consecutive times are ok.
     """
     parsed = with_parsed_stops(route_files)
-    arr = F.col("stops")
-    ts = F.transform(arr, lambda s: F.unix_micros(parse_event_time(s["datetime"])))
-    null_field = F.exists(arr, lambda s: parse_event_time(s["datetime"]).isNull() | s["stopLat"].isNull() | s["stopLon"].isNull())
-    backwards = F.exists(F.sequence(F.lit(1), F.size(arr) - 1), lambda i: F.get(ts, i) < F.get(ts, i - 1))
+    flags = (
+        stop_flags(read_routes(parsed))
+        .groupBy("route_id")
+        .agg(F.max("_null").alias("_null"), F.max("_dec").alias("_dec"))
+    )
+    rows = parsed.select(
+        "route_id", "file_name", F.when(F.col("stops").isNotNull(), F.size("stops")).cast("int").alias("stops")
+    )
     status = (
-        F.when(arr.isNull(), F.lit("unparsable"))
-        .when(F.size(arr) < 2, F.lit("one_stop"))
-        .when(null_field, F.lit("null_field"))
-        .when(backwards, F.lit("backwards"))
+        F.when(F.col("stops").isNull(), F.lit("unparsable"))
+        .when(F.col("stops") < 2, F.lit("one_stop"))
+        .when(F.col("_null"), F.lit("null_field"))
+        .when(F.col("_dec"), F.lit("backwards"))
         .otherwise(F.lit("ok"))
     )
-    return parsed.select("route_id", "file_name", F.size(arr).alias("_size"), status.alias("status")).select(
-        "route_id", "file_name", F.when(F.col("status") != "unparsable", F.col("_size")).cast("int").alias("stops"), "status"
-    )
+    return rows.join(flags, "route_id", "left").select("route_id", "file_name", "stops", status.alias("status"))
+
+
+def valid_stops(stops: DataFrame) -> DataFrame:
+    """Stops of routes that can be resampled or streamed: no null field, times never decrease."""
+    return stop_flags(stops).where(~F.col("_null") & ~F.col("_dec")).drop("_null", "_dec")
 
 
 def interpolate_midpoints(segments: DataFrame) -> DataFrame:

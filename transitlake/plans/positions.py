@@ -37,8 +37,8 @@ def resampled(route_files: DataFrame, step_s: int = trajectory.GRID_STEP_S) -> D
     Valid routes parse, have at least two stops, no null time or coordinate
     and times that never decrease (route_status 'ok').
     """
-    ok = trajectory.route_status(route_files).where(F.col("status") == "ok").select("route_id")
-    segs = segments(route_files.join(ok, "route_id", "left_semi"))
+    stops = trajectory.valid_stops(read_routes(route_files))
+    segs = trajectory.route_segments(trajectory.route_offsets(stops))
     return trajectory.resample(segs, step_s)
 
 

@@ -45,10 +45,10 @@ def read_routes(route_files: DataFrame) -> DataFrame:
 
     Bodies that are not JSON arrays of objects give no rows; list them with
     unparsable_routes. stop_ts is the stop's datetime parsed to a UTC instant.
+    Rows that already carry a parsed 'stops' column are not parsed again.
     """
-    exploded = with_parsed_stops(route_files).select(
-        "route_id", F.posexplode("stops").alias("seq", "stop")
-    )
+    parsed = route_files if "stops" in route_files.columns else with_parsed_stops(route_files)
+    exploded = parsed.select("route_id", F.posexplode("stops").alias("seq", "stop"))
     return exploded.select(
         "route_id",
         F.col("seq").cast("int").alias("seq"),

@@ -72,10 +72,13 @@ def _range_join(
     bucket_us: int,
     how: str,
     match: str,
-    broadcast_rows: int,
+    broadcast_rows: int | None,
 ) -> DataFrame:
+    """Join probes to bucketed ranges; broadcast_rows=None means the caller already sized the ranges."""
     left = left.withColumn("_bucket", _bucket(F.col("_probe"), bucket_us))
-    side = sized_broadcast(ranges.select(*[f"_r_{b}" for b in by], "_bucket", "_t", "_prev", "_next", "_m"), broadcast_rows)
+    side = ranges.select(*[f"_r_{b}" for b in by], "_bucket", "_t", "_prev", "_next", "_m")
+    if broadcast_rows is not None:
+        side = sized_broadcast(side, broadcast_rows)
     side = side.withColumnRenamed("_bucket", "_r_bucket")
     cond = [left[b] == side[f"_r_{b}"] for b in by] + [left["_bucket"] == side["_r_bucket"], member]
     out = left.join(side, cond, how)
@@ -84,35 +87,26 @@ def _range_join(
     )
 
 
-def nearest_join(
-    left: DataFrame,
+def nearest_ranges(
     right: DataFrame,
     by: Sequence[str],
-    left_on: str,
     right_on: str,
     payload: Sequence[str],
     tolerance_s: float | None = None,
-    how: str = "left",
-    match: str = "match",
     tie_order: Sequence[str] = (),
     bucket_s: int = 3600,
-    broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
-    """Give each left row the right row of the same key nearest in time.
+    """The region of each right row in which it is the nearest, exploded to time buckets.
 
-    The nearest row has the least absolute difference between left_on and
-    right_on; on a tie the earlier right row wins. With tolerance_s, a right
-    row further away than that (inclusive bound) does not match. The result
-    has every left column plus a struct column ``match`` holding right_on and
-    the payload columns, null when nothing matches (how='left') or with such
-    rows removed (how='inner'). Left rows are never merged or duplicated.
-
-    Right rows should be unique per key and time; tie_order orders duplicates.
+    A right row at t owns the instants closer to it than to its neighbours:
+    from just after the midpoint with the previous row (a tie goes to the
+    earlier row) to the midpoint with the next row, clipped to t +- tolerance.
+    Without a tolerance the first and last rows own only up to their own
+    time; match_nearest clamps probes outside a key's span onto it.
     """
     bucket_us = int(bucket_s * MICROS)
     tol = None if tolerance_s is None else int(round(tolerance_s * MICROS))
     r = _prepare_right(right, by, right_on, payload, tie_order)
-
     slack = F.lit(tol if tol is not None else 0)
     mid_lo = F.shiftright(F.col("_prev") + F.col("_t"), 1)
     mid_hi = F.shiftright(F.col("_t") + F.col("_next"), 1)
@@ -121,14 +115,33 @@ def nearest_join(
     if tol is not None:
         lo = F.greatest(lo, F.col("_t") - slack)
         hi = F.least(hi, F.col("_t") + slack)
-    ranges = _explode_buckets(r, lo, hi, bucket_us)
+    return _explode_buckets(r, lo, hi, bucket_us).select(*[f"_r_{b}" for b in by], "_bucket", "_t", "_prev", "_next", "_m")
+
 
+def match_nearest(
+    left: DataFrame,
+    ranges: DataFrame,
+    by: Sequence[str],
+    left_on: str,
+    tolerance_s: float | None = None,
+    how: str = "left",
+    match: str = "match",
+    bucket_s: int = 3600,
+    broadcast_rows: int | None = 2_000_000,
+) -> DataFrame:
+    """Join left rows to prepared nearest_ranges (same tolerance and bucket size).
+
+    Pass broadcast_rows=None when the ranges were already size-checked (for
+    example once before a stream starts) so no check runs per batch.
+    """
+    bucket_us = int(bucket_s * MICROS)
+    tol = None if tolerance_s is None else int(round(tolerance_s * MICROS))
+    slack = F.lit(tol if tol is not None else 0)
     lft = left.withColumn("_lt", F.unix_micros(F.col(left_on)))
     if tol is None:
-        lft = _with_clamped_probe(lft, r, by, clamp_low=True, broadcast_rows=broadcast_rows)
+        lft = _with_clamped_probe(lft, ranges, by, clamp_low=True, broadcast_rows=broadcast_rows)
     else:
         lft = lft.withColumn("_probe", F.col("_lt"))
-
     p = F.col("_probe")
     after_prev = F.when(F.col("_prev").isNull(), p >= F.col("_t") - slack).otherwise(p * 2 > F.col("_prev") + F.col("_t"))
     before_next = F.when(F.col("_next").isNull(), p <= F.col("_t") + slack).otherwise(p * 2 <= F.col("_t") + F.col("_next"))
@@ -138,6 +151,35 @@ def nearest_join(
     return _range_join(lft, ranges, by, member, bucket_us, how, match, broadcast_rows)
 
 
+def nearest_join(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    left_on: str,
+    right_on: str,
+    payload: Sequence[str],
+    tolerance_s: float | None = None,
+    how: str = "left",
+    match: str = "match",
+    tie_order: Sequence[str] = (),
+    bucket_s: int = 3600,
+    broadcast_rows: int = 2_000_000,
+) -> DataFrame:
+    """Give each left row the right row of the same key nearest in time.
+
+    The nearest row has the least absolute difference between left_on and
+    right_on; on a tie the earlier right row wins. With tolerance_s, a right
+    row further away than that (inclusive bound) does not match. The result
+    has every left column plus a struct column ``match`` holding right_on and
+    the payload columns, null when nothing matches (how='left') or with such
+    rows removed (how='inner'). Left rows are never merged or duplicated.
+
+    Right rows should be unique per key and time; tie_order orders duplicates.
+    """
+    ranges = nearest_ranges(right, by, right_on, payload, tolerance_s, tie_order, bucket_s)
+    return match_nearest(left, ranges, by, left_on, tolerance_s, how, match, bucket_s, broadcast_rows)
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

@@ -181,17 +181,19 @@ def segment_candidates(
     """
     bucket_us = bucket_s * MICROS
     seg = segments.where(F.col("t1_us").isNotNull() & F.col("t2_us").isNotNull() & (F.col("t1_us") <= F.col("t2_us")))
+    extra = ["closed_lo"] if closed_first_only and "closed_lo" in segments.columns else []
     seg = seg.select(
-        F.col("route_id").alias("_s_route"), "t1_us", "t2_us", *segment_cols
+        F.col("route_id").alias("_s_route"), "t1_us", "t2_us", *segment_cols, *extra
     ).withColumn("_s_bucket", F.explode(F.sequence(_bucket(F.col("t1_us"), bucket_us), _bucket(F.col("t2_us"), bucket_us))))
     p = probes.withColumn("_p_bucket", _bucket(F.col("e_us"), bucket_us))
     e, t1, t2 = F.col("e_us"), F.col("t1_us"), F.col("t2_us")
     if closed_first_only:
-        inside = ((t1 < e) | ((F.col("seg") == 0) & (t1 == e))) & (e <= t2)
+        closed = F.col("closed_lo") if "closed_lo" in segments.columns else (F.col("seg") == 0)
+        inside = ((t1 < e) | (closed & (t1 == e))) & (e <= t2)
     else:
         inside = (t1 <= e) & (e <= t2)
     cond = (F.col("route_id") == F.col("_s_route")) & (F.col("_p_bucket") == F.col("_s_bucket")) & inside
-    return p.join(seg, cond, "inner").drop("_s_route", "_s_bucket", "_p_bucket")
+    return p.join(seg, cond, "inner").drop("_s_route", "_s_bucket", "_p_bucket", *extra)
 
 
 def first_segment(candidates: DataFrame, key: str = "probe_id", keep: Sequence[str] = ()) -> DataFrame:

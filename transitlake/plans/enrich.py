@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from transitlake.functions import cell_key, description_number, format_tags, parse_event_time, parse_tags
 from transitlake.operators.ranking import rank_distinct
-from transitlake.operators.temporal import asof_join, nearest_join
+from transitlake.operators.temporal import asof_join, match_nearest, nearest_ranges
+from transitlake.runtime import sized_broadcast
 from transitlake.schemas import AIR_MEASURES, CELL, MEASURES, PING_COLUMNS, PING_FIELDS, WEATHER_MEASURES
 
 DEFAULT_TOLERANCE_S = 3600
@@ -51,21 +52,25 @@ def air_with_weather(air_hours: DataFrame, weather_hours: DataFrame) -> DataFram
     )
 
 
-def classify_pings(
-    pings: DataFrame,
+def observation_ranges(
     air_hours: DataFrame,
     weather_hours: DataFrame,
     tolerance_s: float | None = DEFAULT_TOLERANCE_S,
 ) -> DataFrame:
-    """Every ping row with event_ts, cell, the matched observation and a reject_reason.
-
-    reject_reason is null for kept rows. The struct column ``obs`` holds the
-    matched air hour (datetime_utc), its six air measures and five weather
-    measures. One output row per input row; repeats are kept.
-    """
+    """Air hours with their weather, as nearest-time ranges per cell ready to match pings."""
     obs = air_with_weather(air_hours, weather_hours)
+    return nearest_ranges(obs, CELL, "datetime_utc", MEASURES, tolerance_s=tolerance_s)
+
+
+def classify_with(
+    pings: DataFrame,
+    ranges: DataFrame,
+    tolerance_s: float | None = DEFAULT_TOLERANCE_S,
+    broadcast_rows: int | None = 2_000_000,
+) -> DataFrame:
+    """Match pings against prepared observation_ranges and add reject_reason (see classify_pings)."""
     located = with_event_cell(pings)
-    j = nearest_join(located, obs, CELL, "event_ts", "datetime_utc", MEASURES, tolerance_s=tolerance_s, match="obs")
+    j = match_nearest(located, ranges, CELL, "event_ts", tolerance_s, match="obs", broadcast_rows=broadcast_rows)
     reason = (
         F.when(F.col("event_ts").isNull(), F.lit("bad_time"))
         .when(F.col("stopLat").isNull() | F.col("stopLon").isNull(), F.lit("no_location"))
@@ -74,6 +79,21 @@ def classify_pings(
     return j.withColumn("reject_reason", reason)
 
 
+def classify_pings(
+    pings: DataFrame,
+    air_hours: DataFrame,
+    weather_hours: DataFrame,
+    tolerance_s: float | None = DEFAULT_TOLERANCE_S,
+) -> DataFrame:
+    """Every ping row with event_ts, cell, the matched observation and a reject_reason.
+
+    reject_reason is null for kept rows. The struct column ``obs`` holds the
+    matched air hour (datetime_utc), its six air measures and five weather
+    measures. One output row per input row; repeats are kept.
+    """
+    return classify_with(pings, observation_ranges(air_hours, weather_hours, tolerance_s), tolerance_s)
+
+
 def attach_measures(matched: DataFrame, ping_columns: list[str] = PING_COLUMNS) -> DataFrame:
     """Ping columns then the eleven matched measures; the reading's time is dropped.
 
@@ -116,7 +136,7 @@ def sensor_rows(kept: DataFrame) -> DataFrame:
 
 def assign_file_loads(rows: DataFrame) -> DataFrame:
     """load_id = 0-based rank by name of the row's source_file among files present."""
-    ranks = rank_distinct(rows, "source_file", "load_id")
+    ranks = sized_broadcast(rank_distinct(rows, "source_file", "load_id"))
     return rows.join(ranks, "source_file").drop("source_file")
 
 

@@ -10,7 +10,7 @@ which match at most once and so need no per-probe state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions import UNKNOWN_LOCATION, format_local_iso, ping_id
@@ -70,6 +70,9 @@ def positions_streaming(probes: DataFrame, route_files: DataFrame, places: DataF
     chain of stream-static joins and works on a streaming probe source.
     """
     segs = forward_segments(segments(route_files))
+    # A segment's start is inside it unless an earlier segment of the route ends there.
+    prev_t1 = F.lag("t1_us").over(Window.partitionBy("route_id").orderBy("seg"))
+    segs = segs.withColumn("closed_lo", prev_t1.isNull())
     matched = trajectory.segment_candidates(trajectory.probe_elapsed(probes), segs, closed_first_only=True)
     return _name_and_shape(trajectory.locate(matched), places).select(*POSITION_COLUMNS)
 

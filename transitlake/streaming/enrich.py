@@ -2,7 +2,8 @@
 
 Each micro-batch reads one delivered file, matches its pings against the
 static observation ranges (built and size-checked once, before the stream
-starts) and writes the kept rows as the load numbered by the batch id. A
+starts) and writes the kept rows as the load numbered by the batch id, into
+the folder load_id=<batch id> of the table. A
 retried batch rewrites the same load, so the table never doubles rows.
 
 A checkpoint is tied to one table: its first use records the table, a later
@@ -73,18 +74,17 @@ def stream_enrich(
 ) -> StreamingQuery:
     """Start enriching files arriving in `landing` into the load-partitioned table at table_path."""
     claim_checkpoint(spark, checkpoint, table_path)
-    ranges = sized_broadcast(cut_lineage(observation_ranges(air_hours, weather_hours, tolerance_s)))
+    ranges = sized_broadcast(cut_lineage(observation_ranges(air_hours, weather_hours, tolerance_s)).cache())
+    # The enrichment plan is declared once on the stream (a stream-static join
+    # against the broadcast ranges); each micro-batch only writes its rows.
+    kept, _ = split_failed(classify_with(read_ping_stream(spark, landing), ranges, tolerance_s, broadcast_rows=None))
+    rows = sensor_rows(kept).drop("source_file")
+    root = table_path.rstrip("/")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        kept, _ = split_failed(classify_with(batch, ranges, tolerance_s, broadcast_rows=None))
-        rows = sensor_rows(kept).drop("source_file").withColumn(LOAD, F.lit(batch_id).cast("int"))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD)
-            .parquet(table_path)
-        )
-
-    writer = read_ping_stream(spark, landing).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+        # The batch's load folder is replaced whole, so a retried batch rewrites the same load.
+        batch.write.mode("overwrite").parquet(f"{root}/{LOAD}={batch_id}")
+
+    writer = rows.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

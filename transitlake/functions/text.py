@@ -21,7 +21,9 @@ def parse_tags(text) -> Column:
     input, a None or null value, or text that is neither form gives null.
     The name is returned untrimmed and unchanged.
     """
-    as_json_escapes = F.regexp_replace(_col(text), _PY_HEX_ESCAPE, "$1\\\\u00$2")
+    t = _col(text)
+    # Only text holding a \x escape goes through the regular expression.
+    as_json_escapes = F.when(t.contains("\\x"), F.regexp_replace(t, _PY_HEX_ESCAPE, "$1\\\\u00$2")).otherwise(t)
     parsed = F.from_json(
         as_json_escapes,
         "name string",

@@ -14,11 +14,13 @@ def rank_distinct(values: DataFrame, column: str, name: str) -> DataFrame:
     The distinct values are range-partitioned and numbered within each
     partition; the row counts of all earlier partitions (one small row per
     partition, a bounded broadcast) give each partition's offset. No task
-    holds more than one range of values. The partition assignment is
-    checkpointed so that a recomputation after a lost executor gives the same
-    numbers.
+    holds more than one range of values. The distinct values are
+    materialised first, so the input is scanned once (range partitioning
+    samples the small distinct set, not the input), and the partition
+    assignment is checkpointed so that a recomputation after a lost executor
+    gives the same numbers.
     """
-    d = values.select(column).where(F.col(column).isNotNull()).distinct()
+    d = cut_lineage(values.select(column).where(F.col(column).isNotNull()).distinct())
     d = cut_lineage(d.repartitionByRange(column).withColumn("_p", F.spark_partition_id()))
     local = d.withColumn("_i", F.row_number().over(Window.partitionBy("_p").orderBy(column)) - 1)
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)

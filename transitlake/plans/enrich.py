@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from transitlake.functions import cell_key, description_number, format_tags, parse_event_time, parse_tags
 from transitlake.operators.ranking import rank_distinct
 from transitlake.operators.temporal import asof_join, match_nearest, nearest_ranges
-from transitlake.runtime import sized_broadcast
+from transitlake.runtime import cut_lineage, sized_broadcast
 from transitlake.schemas import AIR_MEASURES, CELL, MEASURES, PING_COLUMNS, PING_FIELDS, WEATHER_MEASURES
 
 DEFAULT_TOLERANCE_S = 3600
@@ -91,7 +91,11 @@ def classify_pings(
     matched air hour (datetime_utc), its six air measures and five weather
     measures. One output row per input row; repeats are kept.
     """
-    return classify_with(pings, observation_ranges(air_hours, weather_hours, tolerance_s), tolerance_s)
+    # The ranges are small (cells x hours) and used by every pass over the
+    # pings, so they are materialised once: the size check and each pass read
+    # the checkpoint instead of redoing the as-of join.
+    ranges = cut_lineage(observation_ranges(air_hours, weather_hours, tolerance_s))
+    return classify_with(pings, ranges, tolerance_s)
 
 
 def attach_measures(matched: DataFrame, ping_columns: list[str] = PING_COLUMNS) -> DataFrame:

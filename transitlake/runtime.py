@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,10 +45,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise df reliably in the shared checkpoint folder and return it.
 
     A lost executor then re-reads the checkpoint rather than recomputing the
-    whole lineage.
+    whole lineage. The input is persisted while the checkpoint is taken:
+    an eager checkpoint runs one job to evaluate the rows and another to
+    write the files, and without it the second job would compute them again.
     """
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

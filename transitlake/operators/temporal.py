@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlake.runtime import sized_broadcast
+from transitlake.runtime import cut_lineage, sized_broadcast
 
 MICROS = 1_000_000
 
@@ -273,9 +273,28 @@ def closest_per_key(candidates: DataFrame, key: Sequence[str], gap: str, order:
 
 
 def order_series(obs: DataFrame, by: Sequence[str], on: str, name: str = "rn") -> DataFrame:
-    """Number each key's rows 1, 2, ... in ascending time order."""
-    w = Window.partitionBy(*by).orderBy(F.col(on).asc())
-    return obs.withColumn(name, F.row_number().over(w))
+    """Number each key's rows 1, 2, ... in ascending time order.
+
+    A key may hold a large share of the rows, so no key is numbered in one
+    task: the rows are range-partitioned on (key, time), which splits a big
+    key over consecutive partitions, numbered within each partition and
+    key, and shifted by the key's row count in earlier partitions (one small
+    row per partition and key). The partitioned rows are checkpointed so a
+    recomputation after a lost executor gives the same numbers.
+    """
+    d = cut_lineage(obs.repartitionByRange(*by, on).withColumn("_p", F.spark_partition_id()))
+    local = d.withColumn("_i", F.row_number().over(Window.partitionBy("_p", *by).orderBy(F.col(on).asc())))
+    earlier = Window.partitionBy(*by).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        d.groupBy("_p", *by)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .select(F.col("_p").alias("_o_p"), *[F.col(b).alias(f"_o_{b}") for b in by], "_off")
+    )
+    offsets = sized_broadcast(offsets)
+    cond = [local["_p"] == offsets["_o_p"]] + [local[b].eqNullSafe(offsets[f"_o_{b}"]) for b in by]
+    out = local.join(offsets, cond).withColumn(name, (F.col("_off") + F.col("_i")).cast("int"))
+    return out.drop("_p", "_i", "_off", "_o_p", *[f"_o_{b}" for b in by])
 
 
 def union_batches(*frames: DataFrame) -> DataFrame:

@@ -50,12 +50,11 @@ def write_loads(df: DataFrame, path: str, expected: T.StructType = SENSOR_SCHEMA
     """
     check_schema(df, expected)
     spark = df.sparkSession
-    # Hash-partition on the load so each load is written by one task (one file
-    # per load and task) while different loads are written in parallel. An
-    # explicit partition count keeps adaptive execution from merging the
-    # writers into one task.
-    writers = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    df = df.repartition(writers, LOAD)
+    # Rebalance on the load: rows of a load go to one writer task, so a load
+    # is a few files rather than one per input task, while adaptive execution
+    # merges small loads into one task and splits a hot load (say, one file
+    # holding a third of all rows) over several tasks of the advisory size.
+    df = df.hint("rebalance", LOAD)
     if not table_exists(spark, path):
         # A new table has no loads to replace: write it directly, without staging.
         df.write.mode("append").partitionBy(LOAD).parquet(path)

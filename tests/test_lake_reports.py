@@ -20,6 +20,7 @@ CASES = [
     (reports, "sql_worst_stops", reports.SQL_WORST_STOPS_SQL),
     (reports, "sql_reading_change", reports.SQL_READING_CHANGE_SQL),
     (reports, "sql_stop_overlap", reports.SQL_STOP_OVERLAP_SQL),
+    (reports, "stop_daily_trend", reports.STOP_DAILY_TREND_SQL),
 ]
 
 

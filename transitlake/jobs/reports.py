@@ -76,6 +76,26 @@ UNION ALL
 SELECT stopName AS stop_name, 'co_only' AS category FROM (SELECT * FROM high_co EXCEPT SELECT * FROM high_no2)
 """
 
+# One row per named stop and local day. The moving average pools the readings
+# of the seven local days ending that day (days without readings add nothing),
+# so a busy day weighs more than a quiet one. Readings with no parseable time
+# have no day and stay out of the trend. Each stop's window holds one row per
+# day, so its size is bounded by the time span, not by the reading volume.
+STOP_DAILY_TREND = f"""
+WITH daily AS (
+  SELECT stopName AS stop_name, day_local AS day, count(*) AS readings,
+         avg(carbon_monoxide) AS co_mean, sum(carbon_monoxide) AS co_sum,
+         count(carbon_monoxide) AS co_count
+  FROM {VIEW}
+  WHERE stopName IS NOT NULL AND stopName <> 'random' AND day_local IS NOT NULL
+  GROUP BY stopName, day_local
+)
+SELECT stop_name, day, readings, co_mean,
+       sum(co_sum) OVER w / nullif(sum(co_count) OVER w, 0) AS co_mean_7d
+FROM daily
+WINDOW w AS (PARTITION BY stop_name ORDER BY unix_date(day) RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
 
 def _report(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
     readings_view(spark, data_dir)
@@ -107,6 +127,11 @@ def sql_stop_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, STOP_OVERLAP)
 
 
+def stop_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean carbon monoxide per named stop with a seven-day moving average, to spot stops getting worse."""
+    return _report(spark, data_dir, STOP_DAILY_TREND)
+
+
 _READINGS_CTE = (
     X.ENRICHMENT_CTES
     + f", readings AS (SELECT *, {X.event_ts_sql('datetime')} AS event_ts FROM sensor_rows), "
@@ -139,3 +164,10 @@ SQL_STOP_OVERLAP_SQL = _READINGS_CTE + (
     " SELECT stopName AS stop_name, CASE WHEN bool_or(nitrogen_dioxide >= 40) THEN 'both' ELSE 'co_only' END AS category "
     "FROM local WHERE stopName IS NOT NULL AND stopName <> 'random' GROUP BY stopName HAVING bool_or(carbon_monoxide >= 800)"
 )
+STOP_DAILY_TREND_SQL = _READINGS_CTE + (
+    ", daily AS (SELECT stopName AS stop_name, CAST(wall AS DATE) AS day, count(*) AS readings, "
+    "avg(carbon_monoxide) AS co_mean, sum(carbon_monoxide) AS co_sum, count(carbon_monoxide) AS co_count FROM local "
+    "WHERE stopName IS NOT NULL AND stopName <> 'random' AND wall IS NOT NULL GROUP BY 1, 2) "
+    "SELECT stop_name, day, readings, co_mean, (SELECT sum(p.co_sum) / nullif(sum(p.co_count), 0) FROM daily p "
+    "WHERE p.stop_name = d.stop_name AND p.day BETWEEN d.day - 6 AND d.day) AS co_mean_7d FROM daily d"
+)

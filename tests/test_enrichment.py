@@ -22,6 +22,7 @@ CASES = [
     ("time_band_join", enrichment.TIME_BAND_JOIN_SQL),
     ("closest_per_key", enrichment.CLOSEST_PER_KEY_SQL),
     ("feed_coverage_gaps", enrichment.FEED_COVERAGE_GAPS_SQL),
+    ("feed_gap_runs", enrichment.FEED_GAP_RUNS_SQL),
     ("stale_feed_cells", enrichment.STALE_FEED_CELLS_SQL),
 ]
 

@@ -267,6 +267,41 @@ FEED_COVERAGE_GAPS_SQL = E + (
     "AND a.lon_key = n.lon_key AND a.datetime_utc = n.hour_utc)"
 )
 
+
+def feed_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive missing air hours per cell: first and last missing hour and the run length.
+
+    Back-fill requests ask for a time range, so single missing hours are
+    collapsed into runs. Each cell's missing hours are numbered in time order;
+    hour index minus number is constant within a run and grows across runs, so
+    a grouping on it yields the runs. The numbering splits a cell with many
+    missing hours over several tasks.
+    """
+    gaps = feed_coverage_gaps(spark, data_dir).withColumn("_h", (F.unix_seconds("hour_utc") / 3600).cast("long"))
+    numbered = temporal.order_series(gaps, CELL, "_h", "_rn")
+    return (
+        numbered.groupBy(*CELL, (F.col("_h") - F.col("_rn")).alias("_run"))
+        .agg(
+            F.min("hour_utc").alias("start_utc"),
+            F.max("hour_utc").alias("end_utc"),
+            F.count(F.lit(1)).alias("hours"),
+        )
+        .select(*CELL, "start_utc", "end_utc", "hours")
+    )
+
+
+FEED_GAP_RUNS_SQL = (
+    f"WITH gaps AS ({FEED_COVERAGE_GAPS_SQL}), "
+    "g AS (SELECT lat_key, lon_key, CAST(epoch(hour_utc) / 3600 AS BIGINT) AS h FROM gaps), "
+    "starts AS (SELECT * FROM g WHERE NOT EXISTS (SELECT 1 FROM g p WHERE p.lat_key = g.lat_key "
+    "AND p.lon_key = g.lon_key AND p.h = g.h - 1)), "
+    "ends AS (SELECT * FROM g WHERE NOT EXISTS (SELECT 1 FROM g n WHERE n.lat_key = g.lat_key "
+    "AND n.lon_key = g.lon_key AND n.h = g.h + 1)) "
+    "SELECT s.lat_key, s.lon_key, to_timestamp(s.h * 3600) AS start_utc, to_timestamp(min(e.h) * 3600) AS end_utc, "
+    "min(e.h) - s.h + 1 AS hours FROM starts s JOIN ends e ON e.lat_key = s.lat_key AND e.lon_key = s.lon_key "
+    "AND e.h >= s.h GROUP BY s.lat_key, s.lon_key, s.h"
+)
+
 STALE_AS_OF = datetime(2025, 10, 20, tzinfo=timezone.utc)
 STALE_TTL_S = 3600
 

@@ -1,7 +1,7 @@
 """Commit-log audits against their expected-result SQL."""
 
 import pytest
-from conftest import assert_same_rows
+from expected_rows import assert_same_rows
 
 from transitlake.jobs import audit
 

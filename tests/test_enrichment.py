@@ -1,7 +1,7 @@
 """The enrichment jobs against their expected-result SQL."""
 
 import pytest
-from conftest import assert_same_rows, duck
+from expected_rows import assert_same_rows, duck
 
 from transitlake.jobs import enrichment
 

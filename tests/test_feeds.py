@@ -1,7 +1,7 @@
 """Feed jobs against their expected-result SQL, and quantile rank bounds."""
 
 import pytest
-from conftest import assert_same_rows, duck
+from expected_rows import assert_same_rows, duck
 
 from transitlake.jobs import feeds
 

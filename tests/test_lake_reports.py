@@ -1,7 +1,7 @@
 """Sensor-table jobs (loads, exports, catalog) and SQL reports against expected-result SQL."""
 
 import pytest
-from conftest import assert_same_rows
+from expected_rows import assert_same_rows
 
 from transitlake.jobs import lake, reports
 

@@ -1,7 +1,7 @@
 """Timetable, probe and place-name jobs against their expected-result SQL."""
 
 import pytest
-from conftest import assert_same_rows
+from expected_rows import assert_same_rows
 
 from transitlake.jobs import routes
 

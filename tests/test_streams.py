@@ -1,7 +1,7 @@
 """Streaming jobs: the final result equals the batch positions of routes that are not rejected."""
 
 import pytest
-from conftest import assert_same_rows
+from expected_rows import assert_same_rows
 
 from transitlake.jobs import streams
 

@@ -1,7 +1,7 @@
 """Token ids of whole texts from a tokenizer file, encoding each distinct piece of text once.
 
 The tokenizer must be of a kind whose tokens never cross from a word into the
-white space after it, or from a letter into a full stop or comma: byte-level
+white space after it, or from a letter into a sign or digit: byte-level
 and word-level BPE models with a splitting pattern are. The pieces cut there
 have the same ids wherever they stand, so a worker keeps the ids of the pieces
 that it has seen.
@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
-import numpy as np
-
-# A word up to a full stop or comma, or up to plain white space; white space leads the piece it precedes.
-PIECE = re.compile(r"\s*+[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,])|\s*\S+(?:(?![\t-\r ])\s+\S*)*|\s+")
-KEPT_PIECES = 400_000
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+# A plain word and one space before it, up to an ASCII character that is no letter; a line end before a word; else up to plain white space.
+BORDER = r"(?=[\x00-@\[-`{-~])"
+PIECE = re.compile(rf" ?{LETTERS}++{BORDER}|\n(?={LETTERS})|\s*\S+(?:(?![\t-\r ])\s+\S*)*|\s+")
+WORD = re.compile(f" ?{LETTERS}+")
+KEPT_PIECES = 700_000
 
 
 def tokenizer_path(name: str) -> str:
@@ -24,8 +26,23 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without begin or end tokens."""
+class _Letters(dict):
+    """What the model sees for a character, by its code point, as the tokenizer's own steps before the model give it."""
+
+    def __init__(self, tokenizer):
+        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        text = self.normalizer.normalize_str(chr(code)) if self.normalizer else chr(code)
+        self[code] = "".join(part for part, _ in self.splitter.pre_tokenize_str(text))
+        return self[code]
+
+
+class PieceEncoder(dict):
+    """Encodes texts to little-endian unsigned 32-bit ids, without begin or end tokens.
+
+    As a dictionary it holds the ids of the pieces seen so far, up to a bound.
+    """
 
     _open: dict[str, PieceEncoder] = {}
 
@@ -35,39 +52,26 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.model, self.letters = self.tokenizer.model, _Letters(self.tokenizer)
 
     @classmethod
     def open(cls, path: str) -> PieceEncoder:
         """The worker process's encoder for this file, which later tasks use again."""
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if path not in cls._open:
             cls._open[path] = cls(path)
         return cls._open[path]
 
+    def __missing__(self, piece: str) -> bytes:
+        if WORD.fullmatch(piece):
+            # A plain word is one input of the model, so the steps that look for borders can be left out.
+            ids = [token.id for token in self.model.tokenize(piece.translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        data = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < KEPT_PIECES:
+            self[piece] = data
+        return data
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        split = [PIECE.findall(t) if t else [] for t in texts]
-        new = list({p for pieces in split for p in pieces if p not in self.known})
-        ids = self.known
-        if new:
-            coded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(coded.ids, "<u4").tobytes()
-            ends = (4 * np.cumsum(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(new)))).tolist()
-            fresh = {p: data[a:b] for p, a, b in zip(new, [0, *ends], ends, strict=False)}
-            if len(self.known) + len(fresh) <= KEPT_PIECES:
-                self.known |= fresh
-            else:
-                ids = _Either(self.known, fresh)
-        return [b"".join(map(ids.__getitem__, pieces)) for pieces in split]
-
-
-class _Either(dict):
-    """Looks a piece up among those just encoded, then among those kept."""
-
-    def __init__(self, kept: dict[str, bytes], fresh: dict[str, bytes]):
-        super().__init__(fresh)
-        self.kept = kept
-
-    def __missing__(self, piece: str) -> bytes:
-        return self.kept[piece]
+        return [b"".join(map(self.__getitem__, PIECE.findall(t))) if t else b"" for t in texts]

@@ -66,8 +66,8 @@ def find_contained(docs: DataFrame, items: DataFrame, containment: float = 0.8,
     found = saved(found.distinct().groupBy("doc_id", "version").agg(F.collect_set(F.struct("shingle", "span", "window")).alias("found")), "found")
 
     same = keyed["version"].eqNullSafe(found["version"]) & keyed["doc_id"].eqNullSafe(found["doc_id"])
-    # Equal rows give equal answers, so one of them is enough.
-    texts = keyed.join(found, same).select(keyed["doc_id"], keyed["version"], shingles(F.col("text")).alias("shingles"), "found")
+    # The finds grow with the documents, so they are never sent to all executors, at any size.
+    texts = keyed.join(found.hint("merge"), same).select(keyed["doc_id"], keyed["version"], shingles(F.col("text")).alias("shingles"), "found")
     windows = texts.select("doc_id", "version", "shingles", F.explode("found").alias("f")).select("doc_id", "version", "shingles", "f.*")
     start = F.col("window") * F.col("span")
     windows = windows.select("doc_id", "version", "shingle", "span", start.alias("first_word"), F.slice("shingles", start + 1, F.col("span") * 2).alias("near"))

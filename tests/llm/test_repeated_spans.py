@@ -49,7 +49,8 @@ def test_made_up_texts_match_direct_count(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     got = {r.doc_id: r for r in without_repeats(docs).collect()}
     want = expected(rows)
-    assert {i: r.text.encode().split() for i, r in got.items()} == want
+    assert {i: (r.text or "").encode().split() for i, r in got.items()} == want
+    assert all(r.text == dict(rows)[i] for i, r in got.items() if not r.n_removed)
     assert all(r.n_words - r.n_removed == len(want[i]) for i, r in got.items())
 
 
@@ -67,7 +68,7 @@ def test_spans_name_an_earlier_source(spark):
     spans = sorted(tuple(r) for r in repeated_spans(docs).drop("version").collect())
     merged = {}
     for doc, start, length, source_doc, source_start in spans:
-        assert source_doc < doc and source_start - start == {2: 1, 3: -1}[doc] or source_doc == 2
+        assert source_start - start == {(2, 1): 1, (3, 1): -1, (3, 2): -2}[doc, source_doc]
         merged.setdefault(doc, []).append((start, length))
     assert [sum(n for _, n in merged[d]) for d in (2, 3)] == [21, 21]
     assert all(a + n == b for parts in merged.values() for (a, n), (b, _) in pairwise(parts))

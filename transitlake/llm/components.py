@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.runtime import work_dir
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Writes df to a new folder under the session's shared folder and reads it back, which cuts its lineage."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from transitlake.llm.tables import saved
 
 
 def components(edges: DataFrame) -> DataFrame:

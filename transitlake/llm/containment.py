@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.components import saved
+from transitlake.llm.tables import saved
 
 SHINGLE_WORDS = 5
 

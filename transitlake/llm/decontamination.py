@@ -5,17 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from transitlake.llm.containment import find_contained
+from transitlake.llm.tables import without_rows
 
 
 def without_benchmark_items(docs: DataFrame, items: DataFrame, containment: float = 0.8) -> DataFrame:
     """docs (doc_id, text, ...) without those that contain an item (item_id, text) to this degree; all columns stay."""
-    found = find_contained(docs, items, containment).select("doc_id", "version").distinct()
-    keyed = docs.withColumn("_version", F.xxhash64("text"))
-    same = keyed["_version"].eqNullSafe(found["version"]) & keyed["doc_id"].eqNullSafe(found["doc_id"])
-    return keyed.join(found, same, "left_anti").drop("_version")
+    return without_rows(docs, find_contained(docs, items, containment))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

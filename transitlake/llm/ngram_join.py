@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm.components import components, saved
+from transitlake.llm.components import components
+from transitlake.llm.tables import saved
 from transitlake.llm.words import MIX, SLICE_BYTES, mix, shingle_sets, text_slices
 
 # First set size of each band; sizes in a band share their number of parts.

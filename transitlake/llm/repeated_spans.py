@@ -146,9 +146,9 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
 def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """docs with the words of repeated windows taken out of text, and columns n_words and n_removed.
 
-    The kept words are joined by single spaces; other columns of docs stay
-    (`doc`, `version`, `n_words` and `n_removed` are reserved). A null text
-    becomes empty.
+    Where words are taken out, the others are joined by single spaces; other
+    texts and columns stay as they are (`doc`, `version`, `n_words` and
+    `n_removed` are reserved).
     """
     spans = repeated_spans(docs, window).groupBy("doc", "version").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     keyed = _keyed(docs).join(spans, ["doc", "version"], "left")
@@ -167,7 +167,7 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                         covered[span["start"] + span["length"] + window - 1] -= 1
                     words = list(compress(words, np.cumsum(covered[:-1]) == 0))
                 n_removed.append(n_words[-1] - len(words))
-                texts.append(b" ".join(words))
+                texts.append(b" ".join(words) if n_removed[-1] else text)
             out = [batch.column(c) for c in columns] + [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
             yield pa.RecordBatch.from_arrays(out, [*columns, "text", "n_words", "n_removed"])
 
@@ -178,4 +178,5 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of every document without repeated 20-word windows, and the digest of the words it keeps."""
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet")).select("doc_id", "text")
-    return without_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    kept = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
+    return without_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitlake.llm.components import saved
+from transitlake.llm.tables import saved
 from transitlake.llm.shared_files import new_folder, store_of
 from transitlake.llm.tokens import PieceEncoder, tokenizer_path
 from transitlake.llm.words import MIX, mix, text_slices

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm.components import saved
+from transitlake.llm.tables import saved
 from transitlake.llm.shared_files import new_folder, store_of
 
 CHUNK_BYTES = 1 << 20

@@ -55,9 +55,12 @@ class TrigramModel:
         return np.stack([np.add.reduceat(t[places], starts, dtype=np.float64) / lengths for t in self.table], axis=1)
 
 
-def fit_model(labelled: DataFrame, sample_texts: int = 2000) -> TrigramModel:
-    """Fits on at most sample_texts rows of labelled (text, lang), chosen by the hash of their text."""
-    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang").orderBy(F.xxhash64("text")).limit(sample_texts).collect()
+def fit_model(labelled: DataFrame, sample_texts: int = 1000) -> TrigramModel:
+    """Fits on a random sample of at most sample_texts rows of labelled (text, lang)."""
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
+    # A fifth more than wanted is drawn, so that the limit is what decides.
+    share = min(1.0, 1.2 * sample_texts / max(1, labelled.count()))
+    rows = labelled.sample(share, seed=7).limit(sample_texts).collect()
     if not rows:
         raise ValueError("there are no labelled texts to fit on")
     return TrigramModel([r.text for r in rows], [r.lang for r in rows])

@@ -52,19 +52,22 @@ def part_keys(sets: list[np.ndarray], parts: np.ndarray, tag: np.ndarray, depth:
     return np.concatenate([keys[filled], more]), np.concatenate([owner[filled], owner[again][of]])
 
 
-def sketch_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The join keys of non-empty sets: those of their own size band, and of the next if a partner may be there."""
-    sizes, keys, owners = np.array([len(s) for s in sets]), [], []
-    band = np.searchsorted(BANDS, sizes, side="right") - 1
-    last = np.searchsorted(BANDS, sizes * 100 // percent, side="right") - 1
+def size_band(sizes: np.ndarray) -> np.ndarray:
+    return np.searchsorted(BANDS, sizes, side="right") - 1
+
+
+def sketch_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The join keys of non-empty sets, their owners and size bands: a set's own band, and the next if a partner may be there."""
+    sizes, found = np.array([len(s) for s in sets]), []
+    band, last = size_band(sizes), size_band(sizes * 100 // percent)
     for of, within in ((band, np.arange(len(sets))), (last, np.flatnonzero(last > band))):
         if len(within):
             largest = BANDS[of[within] + 1] - 1
             parts = 2 * largest * (100 - percent) // (100 + percent) + 1
-            found, owner = part_keys([sets[i] for i in within], parts, mix(of[within].astype(np.uint64)))
-            keys.append(found)
-            owners.append(within[owner])
-    return np.concatenate(keys), np.concatenate(owners)
+            keys, owner = part_keys([sets[i] for i in within], parts, mix(of[within].astype(np.uint64)))
+            found.append((keys, within[owner], of[within[owner]]))
+    keys, owners, bands = zip(*found, strict=True)
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(bands)
 
 
 def _with_sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -87,7 +90,7 @@ def set_signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def candidate_edges(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Edges (a, b) that connect all documents sharing a sketch key.
+    """Edges (band, a, b) that connect all documents sharing a sketch key of a size band.
 
     Each slice of documents sends a key on only once, so a key that very many
     documents share stays small; the others are tied to that first document at
@@ -100,14 +103,15 @@ def candidate_edges(docs: DataFrame, words: int, percent: int) -> DataFrame:
             full = np.array([i for i, s in enumerate(sets) if len(s)], np.int64)
             if not len(full):
                 continue
-            keys, owner = sketch_keys([sets[i] for i in full], percent)
+            keys, owner, band = sketch_keys([sets[i] for i in full], percent)
             owner = ids[full[owner]]
             keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
-            tied = np.unique(np.stack([owner, owner[first][which]]), axis=1)
-            tied = tied[:, tied[0] != tied[1]]
-            key = np.concatenate([keys.view(np.int64), mix(tied[0].astype(np.uint64)).view(np.int64)])
-            other = pa.array(np.concatenate([np.zeros(len(keys), np.int64), tied[1]]), mask=np.arange(len(key)) < len(keys))
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(np.concatenate([owner[first], tied[0]])), other], ["key", "a", "b"])
+            apart = owner != owner[first][which]
+            tied = np.unique(np.stack([band[apart], owner[apart], owner[first][which][apart]]), axis=1)
+            key = np.concatenate([keys.view(np.int64), mix(tied[1].astype(np.uint64)).view(np.int64)])
+            other = pa.array(np.concatenate([np.zeros(len(keys), np.int64), tied[2]]), mask=np.arange(len(key)) < len(keys))
+            bands = np.concatenate([band[first], tied[0]]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(bands), pa.array(np.concatenate([owner[first], tied[1]])), other], ["key", "band", "a", "b"])
 
     def tie(batches):
         key, holder = None, None
@@ -116,10 +120,10 @@ def candidate_edges(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 continue
             keys, docs_, known = batch.column("key").to_numpy(), batch.column("a").to_numpy(), batch.column("b")
             ready = known.is_valid().to_numpy(zero_copy_only=False)
-            done = batch.filter(pa.array(ready)).select(["a", "b"])
+            done = batch.filter(pa.array(ready)).select(["band", "a", "b"])
             if done.num_rows:
                 yield done
-            keys, docs_ = keys[~ready], docs_[~ready]
+            keys, docs_, bands = keys[~ready], docs_[~ready], batch.column("band").to_numpy()[~ready]
             if not len(keys):
                 continue
             new = np.r_[keys[0] != key, keys[1:] != keys[:-1]]
@@ -128,10 +132,10 @@ def candidate_edges(docs: DataFrame, words: int, percent: int) -> DataFrame:
             key, holder = keys[-1], low[-1]
             apart = low != docs_
             if apart.any():
-                yield pa.RecordBatch.from_arrays([pa.array(docs_[apart]), pa.array(low[apart])], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(c[apart]) for c in (bands, docs_, low)], ["band", "a", "b"])
 
-    keyed = docs.select("doc_id", "text").mapInArrow(emit, "key long, a long, b long")
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(tie, "a long, b long").distinct()
+    keyed = docs.select("doc_id", "text").mapInArrow(emit, "key long, band int, a long, b long")
+    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(tie, "band int, a long, b long").distinct()
 
 
 def _lowest_linked(linked: np.ndarray) -> np.ndarray:
@@ -167,6 +171,8 @@ def compare_block(percent: int):
         sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
         sizes, common = np.array([len(s) for s in sets]), common_counts(sets)
         linked = 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes - common.astype(np.int64))
+        # Two documents may meet in two bands; the band of the larger one counts.
+        linked &= np.maximum(sizes[:, None], sizes) >= BANDS[table.column("band")[0].as_py()]
         np.fill_diagonal(linked, False)
         if table.column("left_block")[0] != table.column("right_block")[0]:
             side = table.column("block").to_numpy()
@@ -198,13 +204,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     first = rows.where("doc_id IS NOT NULL").join(classes, same).select("doc_id", "first_id")
     edges = candidate_edges(named, words, percent)
     edges = edges.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b")
-    clusters = saved(components(edges.select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))), "clusters")
-
-    members = clusters.join(classes.toDF(*same, "node", "copies"), "node")
+    # Documents of very different sizes never link, so the candidates of each size band are clustered on their own.
+    ends = [F.xxhash64("band", "first_a").alias("a"), F.xxhash64("band", "first_b").alias("b")]
+    edges = saved(edges.where("first_a <> first_b").select("band", "first_a", "first_b", *ends).distinct(), "edges")
+    nodes = edges.select("band", F.col("first_a").alias("first_id"), F.col("a").alias("node"))
+    nodes = nodes.union(edges.select("band", "first_b", "b")).distinct()
+    clusters = components(edges.select("a", "b")).join(nodes, "node").drop("node")
+
+    members = clusters.join(classes, "first_id")
     totals = members.groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
-    members = members.join(totals, "component").select(F.col("node").alias("doc_id"), "component", "blocks", *same, "copies")
+    members = members.join(totals, "component").select(F.col("first_id").alias("doc_id"), "component", "band", "blocks", *same, "copies")
 
     def sets_of(batches):
         for batch, sets in _with_sets(batches, words):
@@ -213,12 +224,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             own = pa.array(sums == batch.column("sum_a").to_numpy())
             yield kept.append_column("shingles", pa.array([s.tobytes() for s in sets], pa.binary())).filter(own)
 
-    member_type = "doc_id long, component long, blocks int, n_shingles long, sum_a long, sum_b long, copies long"
-    full = members.join(named, "doc_id").mapInArrow(sets_of, f"{member_type}, shingles binary").dropDuplicates(["doc_id", *same])
+    member_type = "doc_id long, component long, band int, blocks int, n_shingles long, sum_a long, sum_b long, copies long"
+    full = members.join(named, "doc_id").mapInArrow(sets_of, f"{member_type}, shingles binary").dropDuplicates(["component", "doc_id", *same])
     block = F.pmod(F.xxhash64("doc_id", "sum_a"), F.col("blocks")).cast("int")
     pairs = full.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pairs = pairs.select(
-        "component", F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block"), "block", "doc_id", "copies", "shingles"
+        "component", "band", F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block"), "block", "doc_id", "copies", "shingles"
     )
     compared = saved(pairs.groupBy("component", "left_block", "right_block").applyInArrow(compare_block(percent), "a long, b long, links long"), "compared")
 

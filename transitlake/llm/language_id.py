@@ -110,22 +110,25 @@ def identify_languages(records: DataFrame, model: TrigramModel, least_probabilit
     for key in ("declared", "suffix", "host", "_pparent"):
         found = found.join(totals(key), key, "left")
 
-    def counted(key: str, k: int) -> Column:
-        """The key's count of a language over the other records: a record is no evidence for itself."""
-        return F.greatest(F.coalesce(F.col(f"_p{key}{k}"), F.lit(0.0)) - F.col(f"_p{k}"), F.lit(0.0))
-
-    def smoothed(key: str, before: list[Column]) -> list[Column]:
-        own = [counted(key, k) for k in n]
-        return [(own[k] + PARENT_WEIGHT * before[k]) / (sum(own[1:], own[0]) + PARENT_WEIGHT) for k in n]
-
-    prior = smoothed("host", smoothed("_pparent", [F.lit(p) for p in corpus]))
-    logs = [F.col(f"_plog{k}") + F.log(prior[k]) for k in n]
+    # A record is no evidence for itself, so its own part is taken off each count. Every step is a column of its own,
+    # as the later ones use it once for each language.
+    def own_counts(key: str) -> dict[str, Column]:
+        return {f"_pown{k}": F.greatest(F.coalesce(F.col(f"_p{key}{k}"), F.lit(0.0)) - F.col(f"_p{k}"), F.lit(0.0)) for k in n}
+
+    total = sum((F.col(f"_pown{k}") for k in n), F.lit(0.0))
+    found = found.withColumns({f"_pprior{k}": F.lit(p) for k, p in enumerate(corpus)})
+    for key in ("_pparent", "host"):
+        found = found.withColumns(own_counts(key)).withColumn("_ptotal", total)
+        found = found.withColumns({f"_pprior{k}": (F.col(f"_pown{k}") + PARENT_WEIGHT * F.col(f"_pprior{k}")) / (F.col("_ptotal") + PARENT_WEIGHT) for k in n})
+    found = found.withColumns({f"_plog{k}": F.col(f"_plog{k}") + F.log(f"_pprior{k}") for k in n})
     for key in ("declared", "suffix"):
-        # How much likelier the value is in this language than in the corpus.
-        own = [counted(key, k) for k in n]
-        share = sum(own[1:], own[0])
-        logs = [x + F.log((own[k] + VALUE_WEIGHT * corpus[k]) / (share + VALUE_WEIGHT) / corpus[k]) for k, x in enumerate(logs)]
-    best = F.array_max(F.array(*(F.struct(p.alias("p"), F.lit(name).alias("name")) for p, name in zip(_normal(logs), names, strict=True))))
+        found = found.withColumns(own_counts(key)).withColumn("_ptotal", total)
+        # How much likelier the language is among records with this value than in the corpus.
+        found = found.withColumns(
+            {f"_plog{k}": F.col(f"_plog{k}") + F.log((F.col(f"_pown{k}") / corpus[k] + VALUE_WEIGHT) / (F.col("_ptotal") + VALUE_WEIGHT)) for k in n}
+        )
+    chances = _normal([F.col(f"_plog{k}") for k in n])
+    best = F.array_max(F.array(*(F.struct(p.alias("p"), F.lit(name).alias("name")) for p, name in zip(chances, names, strict=True))))
     found = found.withColumn("_pbest", best)
     sure = F.col("_pletters") & (F.col("_pbest.p") >= least_probability)
     return found.select(*columns, F.when(sure, F.col("_pbest.name")).alias("language"), F.when(F.col("_pletters"), F.col("_pbest.p")).alias("probability"))

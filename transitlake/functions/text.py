@@ -46,10 +46,10 @@ def reply_display_name(status, body) -> Column:
     """
     b = _col(body)
     parsed = F.from_json(b, "display_name string", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
-    return F.when(
-        (_col(status) == 200) & F.ltrim(b).startswith("{"),
-        parsed.getField("display_name"),
-    )
+    # The parser alone would accept text after the object, and write a number as text.
+    is_object = b.rlike(r"(?s)^\s*\{.*\}\s*$")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(b), "$.display_name", "variant"))
+    return F.when((_col(status) == 200) & is_object & (kind == "STRING"), parsed.getField("display_name"))
 
 
 def place_name(status, body, default: str = UNKNOWN_LOCATION) -> Column:

@@ -61,7 +61,8 @@ def _with_clamped_probe(left: DataFrame, right: DataFrame, by: Sequence[str], cl
     probe = F.least(F.col("_lt"), F.col("_last"))
     if clamp_low:
         probe = F.greatest(probe, F.col("_first"))
-    return joined.withColumn("_probe", probe).drop("_first", "_last")
+    # least() and greatest() skip nulls, but a row without a time matches nothing.
+    return joined.withColumn("_probe", F.when(F.col("_lt").isNotNull(), probe)).drop("_first", "_last")
 
 
 def _range_join(

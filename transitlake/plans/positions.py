@@ -26,8 +26,10 @@ def segments(route_files: DataFrame) -> DataFrame:
 
 
 def forward_segments(segs: DataFrame) -> DataFrame:
-    """Segments of routes whose stop times never decrease between consecutive stops."""
-    backwards = segs.where(F.col("t2_us") < F.col("t1_us")).select("route_id").distinct()
+    """Segments of routes whose stop times never fall below an earlier one, stops without a time left aside."""
+    so_far = Window.partitionBy("route_id").orderBy("seg").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.max("t1_us").over(so_far)
+    backwards = segs.withColumn("_latest", latest).where(F.col("t2_us") < F.col("_latest")).select("route_id").distinct()
     return segs.join(backwards, "route_id", "left_anti")
 
 

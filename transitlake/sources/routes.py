@@ -31,7 +31,8 @@ def parsed_stops(body) -> F.Column:
     """The stop array of a route body, or null unless it is a JSON array of objects."""
     b = F.col(body) if isinstance(body, str) else body
     arr = F.from_json(b, _STOPS, {"mode": "PERMISSIVE"})
-    is_array = F.ltrim(b).startswith("[")
+    # The parser alone would accept text after the array.
+    is_array = b.rlike(r"(?s)^\s*\[.*\]\s*$")
     return F.when(is_array & F.forall(arr, lambda s: s.isNotNull()), arr)
 
 

@@ -14,7 +14,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm.tables import saved
@@ -66,11 +66,21 @@ def fit_model(labelled: DataFrame, sample_texts: int = 1000) -> TrigramModel:
     return TrigramModel([r.text for r in rows], [r.lang for r in rows])
 
 
-def _normal(logs: list[Column]) -> list[Column]:
-    """Turns logarithms of weights into probabilities that add up to one."""
-    top = F.greatest(*logs) if len(logs) > 1 else logs[0]
-    parts = [F.exp(x - top) for x in logs]
-    return [p / sum(parts[1:], parts[0]) for p in parts]
+def _normal(logs: np.ndarray) -> np.ndarray:
+    """Turns each row's logarithms of weights into probabilities that add up to one."""
+    parts = np.exp(logs - logs.max(axis=1, keepdims=True))
+    return parts / parts.sum(axis=1, keepdims=True)
+
+
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel()))
+
+
+def _as_rows(lists: pa.Array, width: int) -> np.ndarray:
+    """A column of equally long lists as a matrix; a null list is a row of zeros."""
+    rows = np.zeros((len(lists), width))
+    rows[lists.is_valid().to_numpy(zero_copy_only=False)] = lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    return rows
 
 
 def identify_languages(records: DataFrame, model: TrigramModel, least_probability: float = 0.5) -> DataFrame:
@@ -82,7 +92,6 @@ def identify_languages(records: DataFrame, model: TrigramModel, least_probabilit
     `_p` are reserved.
     """
     names = model.languages
-    n = range(len(names))
     columns = [c for c in records.columns if c != "text"]
 
     def run(batches):
@@ -91,47 +100,40 @@ def identify_languages(records: DataFrame, model: TrigramModel, least_probabilit
             sizes = pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False)
             logs = model.scores(texts) * np.minimum(sizes, EVIDENCE_TRIGRAMS)[:, None]
             letters = pa.compute.fill_null(pa.compute.match_substring_regex(texts, r"\p{L}"), False)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), letters, *(pa.array(logs[:, k]) for k in n)], [*columns, "_pletters", *(f"_plog{k}" for k in n)])
+            # The text's own probabilities are what the other kinds of evidence are counted with.
+            held = [*(batch.column(c) for c in columns), letters, _as_lists(logs), _as_lists(_normal(logs))]
+            yield pa.RecordBatch.from_arrays(held, [*columns, "_pletters", "_plogs", "_pchances"])
 
     kinds = dict(records.dtypes)
-    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in columns), "_pletters boolean", *(f"_plog{k} double" for k in n)])
-    scored = records.select(*columns, "text").mapInArrow(run, schema)
-    # The text's own probabilities are what the other kinds of evidence are counted with.
-    scored = scored.withColumns({f"_p{k}": p for k, p in enumerate(_normal([F.col(f"_plog{k}") for k in n]))})
+    kept = ", ".join(f"`{c}` {kinds[c]}" for c in columns)
+    scored = records.select(*columns, "text").mapInArrow(run, f"{kept}, _pletters boolean, _plogs array<double>, _pchances array<double>")
     scored = saved(scored.withColumn("_pparent", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1)), "scored")
 
-    def totals(key: str) -> DataFrame:
-        sums = [F.sum(f"_p{k}").alias(f"_p{key}{k}") for k in n]
-        return scored.where(F.col("_pletters") & F.col(key).isNotNull()).groupBy(key).agg(*sums)
-
-    everything = scored.where("_pletters").agg(*(F.coalesce(F.sum(f"_p{k}"), F.lit(0.0)) for k in n)).first()
-    corpus = [(x + 1) / (sum(everything) + len(names)) for x in everything]
+    sums = F.array(*(F.coalesce(F.sum(F.col("_pchances")[k]), F.lit(0.0)) for k in range(len(names))))
+    corpus = np.array(scored.where("_pletters").agg(sums).first()[0]) + 1
+    corpus /= corpus.sum()
     found = scored
     for key in ("declared", "suffix", "host", "_pparent"):
-        found = found.join(totals(key), key, "left")
-
-    # A record is no evidence for itself, so its own part is taken off each count. Every step is a column of its own,
-    # as the later ones use it once for each language.
-    def own_counts(key: str) -> dict[str, Column]:
-        return {f"_pown{k}": F.greatest(F.coalesce(F.col(f"_p{key}{k}"), F.lit(0.0)) - F.col(f"_p{k}"), F.lit(0.0)) for k in n}
-
-    total = sum((F.col(f"_pown{k}") for k in n), F.lit(0.0))
-    found = found.withColumns({f"_pprior{k}": F.lit(p) for k, p in enumerate(corpus)})
-    for key in ("_pparent", "host"):
-        found = found.withColumns(own_counts(key)).withColumn("_ptotal", total)
-        found = found.withColumns({f"_pprior{k}": (F.col(f"_pown{k}") + PARENT_WEIGHT * F.col(f"_pprior{k}")) / (F.col("_ptotal") + PARENT_WEIGHT) for k in n})
-    found = found.withColumns({f"_plog{k}": F.col(f"_plog{k}") + F.log(f"_pprior{k}") for k in n})
-    for key in ("declared", "suffix"):
-        found = found.withColumns(own_counts(key)).withColumn("_ptotal", total)
-        # How much likelier the language is among records with this value than in the corpus.
-        found = found.withColumns(
-            {f"_plog{k}": F.col(f"_plog{k}") + F.log((F.col(f"_pown{k}") / corpus[k] + VALUE_WEIGHT) / (F.col("_ptotal") + VALUE_WEIGHT)) for k in n}
-        )
-    chances = _normal([F.col(f"_plog{k}") for k in n])
-    best = F.array_max(F.array(*(F.struct(p.alias("p"), F.lit(name).alias("name")) for p, name in zip(chances, names, strict=True))))
-    found = found.withColumn("_pbest", best)
-    sure = F.col("_pletters") & (F.col("_pbest.p") >= least_probability)
-    return found.select(*columns, F.when(sure, F.col("_pbest.name")).alias("language"), F.when(F.col("_pletters"), F.col("_pbest.p")).alias("probability"))
+        found = found.join(scored.where(F.col("_pletters") & F.col(key).isNotNull()).groupBy(key).agg(sums.alias(f"_pby_{key}")), key, "left")
+
+    def weigh(batches):
+        for batch in batches:
+            logs, own = (_as_rows(batch.column(c), len(names)) for c in ("_plogs", "_pchances"))
+            # A record is no evidence for itself, so its own part is taken off each count.
+            others = {key: np.maximum(_as_rows(batch.column(f"_pby_{key}"), len(names)) - own, 0) for key in ("declared", "suffix", "host", "_pparent")}
+            prior = corpus
+            for key in ("_pparent", "host"):
+                prior = (others[key] + PARENT_WEIGHT * prior) / (others[key].sum(axis=1, keepdims=True) + PARENT_WEIGHT)
+            logs += np.log(prior)
+            for key in ("declared", "suffix"):
+                # How much likelier the language is among records with this value than in the corpus.
+                logs += np.log((others[key] / corpus + VALUE_WEIGHT) / (others[key].sum(axis=1, keepdims=True) + VALUE_WEIGHT))
+            chances, letters = _normal(logs), batch.column("_pletters").to_numpy(zero_copy_only=False)
+            best = chances.max(axis=1)
+            language = pa.array(np.array(names, object)[chances.argmax(axis=1)], pa.string(), mask=~letters | (best < least_probability))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), language, pa.array(best, mask=~letters)], [*columns, "language", "probability"])
+
+    return found.mapInArrow(weigh, f"{kept}, language string, probability double")
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ with XOR into one parity word. Two sets that differ in d elements differ in at
 most d parts, so with d + 1 parts at least one parity word is equal. The number
 of parts follows from the largest difference that the wanted Jaccard similarity
 allows within a band of set sizes, so joining on (band, part, parity word)
-finds every linked pair. The candidates are then compared by their full sets.
+finds every linked pair. Candidates that merely share a passage go by short bit
+sketches, in which sets that differ in d elements differ in at most d bits. The
+ones that are left are compared by their full sets.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from transitlake.llm.components import components
 from transitlake.llm.tables import saved
-from transitlake.llm.words import MIX, SLICE_BYTES, mix, shingle_sets, text_slices
+from transitlake.llm.words import MIX, mix, shingle_sets, text_slices
 
 # First set size of each band; sizes in a band share their number of parts.
 BANDS = np.unique([int(1.5**i) for i in range(1, 90)])
@@ -28,6 +30,8 @@ BANDS = np.unique([int(1.5**i) for i in range(1, 90)])
 FEW_PARTS = 32
 # Documents and shingles of one comparison block.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 500_000
+# Bytes of text whose sets and keys are in memory at once.
+SLICE_BYTES = 3 << 19
 
 
 def part_keys(sets: list[np.ndarray], parts: np.ndarray, tag: np.ndarray, depth: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -71,22 +75,33 @@ def sketch_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
 
 
 def _with_sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         yield batch, shingle_sets(batch.column("text"), words)
 
 
+def bit_sketch(shingles: np.ndarray) -> bytes:
+    """The parities of a set's shingles dealt over two to four times as many bits, a power of two."""
+    bits = 1 << max(3, len(shingles).bit_length() + 1)
+    return np.packbits(np.bincount((mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
 def set_signatures(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, sum_a, sum_b) per row; equal sets have equal 128-bit sums."""
+    """(doc_id, n_shingles, sum_a, sum_b, sketch) per row; equal sets have equal 128-bit sums."""
 
     def run(batches):
         for batch, sets in _with_sets(batches, words):
             sums = [[int(f(s).sum(dtype=np.uint64).astype(np.int64)) for f in (mix, lambda s: mix(s ^ MIX))] for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *(pa.array([x[i] for x in sums], pa.int64()) for i in (0, 1))],
-                ["doc_id", "n_shingles", "sum_a", "sum_b"],
+                [
+                    batch.column("doc_id"),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    *(pa.array([x[i] for x in sums], pa.int64()) for i in (0, 1)),
+                    pa.array([bit_sketch(s) for s in sets], pa.binary()),
+                ],
+                ["doc_id", "n_shingles", "sum_a", "sum_b", "sketch"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, sum_a long, sum_b long")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, sum_a long, sum_b long, sketch binary")
 
 
 def candidate_edges(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -163,25 +178,64 @@ def common_counts(sets: list[np.ndarray], columns: int = 8192) -> np.ndarray:
     return common
 
 
-def compare_block(percent: int):
-    """Compares the documents of a block, or those of one block with those of another, by their full sets."""
+def similar_sets(table: pa.Table, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of shingle sets reach the similarity."""
+    common = common_counts([np.frombuffer(s, np.uint64) for s in table.column("held").to_pylist()]).astype(np.int64)
+    return 100 * common >= percent * (sizes[:, None] + sizes - common)
+
+
+def similar_sketches(table: pa.Table, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs may reach the similarity: their sketches differ in no more bits than their sets may in shingles."""
+    sketches = [np.unpackbits(np.frombuffer(s, np.uint8)) for s in table.column("held").to_pylist()]
+    # Longer sketches are folded to the length of the shortest.
+    shortest = min(len(s) for s in sketches)
+    bits = np.stack([np.bitwise_xor.reduce(s.reshape(-1, shortest)) for s in sketches]).astype(np.float32)
+    ones = bits.sum(axis=1)
+    return (100 + percent) * (ones[:, None] + ones - 2 * (bits @ bits.T)) <= (100 - percent) * (sizes[:, None] + sizes)
+
+
+def compare_block(similar, percent: int):
+    """Compares the documents of a block, or those of one block with those of another."""
 
     def run(table: pa.Table) -> pa.Table:
-        ids, copies = table.column("doc_id").to_numpy(), table.column("copies").to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
-        sizes, common = np.array([len(s) for s in sets]), common_counts(sets)
-        linked = 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes - common.astype(np.int64))
+        ids, copies, sizes = (table.column(c).to_numpy() for c in ("doc_id", "copies", "n_shingles"))
+        linked, band = similar(table, sizes, percent), table.column("band")
         # Two documents may meet in two bands; the band of the larger one counts.
-        linked &= np.maximum(sizes[:, None], sizes) >= BANDS[table.column("band")[0].as_py()]
+        linked &= np.maximum(sizes[:, None], sizes) >= BANDS[band[0].as_py()]
         np.fill_diagonal(linked, False)
         if table.column("left_block")[0] != table.column("right_block")[0]:
             side = table.column("block").to_numpy()
             linked &= side[:, None] != side
-        return pa.table({"a": ids, "b": ids[_lowest_linked(linked)], "links": linked @ copies})
+        return pa.table({"band": band, "a": ids, "b": ids[_lowest_linked(linked)], "links": linked @ copies})
 
     return run
 
 
+def clustered(edges: DataFrame) -> DataFrame:
+    """(first_id, band, component): the ends of edges (band, a, b), connected within each size band.
+
+    Documents of very different sizes never link, so each band is clustered on its own.
+    """
+    ends = saved(edges.where("a <> b").distinct().select("*", F.xxhash64("band", "a").alias("node_a"), F.xxhash64("band", "b").alias("node_b")), "edges")
+    nodes = ends.select(F.col("a").alias("first_id"), "band", F.col("node_a").alias("node")).union(ends.select("b", "band", "node_b")).distinct()
+    return components(ends.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))).join(nodes, "node").drop("node")
+
+
+def with_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Adds the number of blocks that each member's component is cut into."""
+    size = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / block_shingles)
+    return members.join(members.groupBy("component").agg(F.ceil(size).cast("int").alias("blocks")), "component")
+
+
+def compared_blocks(members: DataFrame, similar, percent: int) -> DataFrame:
+    """(band, a, b, links): compares all members of each component, by what they hold, in pairs of blocks."""
+    block = F.pmod(F.xxhash64("doc_id", "sum_a"), F.col("blocks")).cast("int")
+    pairs = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sides = [F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block")]
+    pairs = pairs.select("component", "band", *sides, "block", "doc_id", "n_shingles", "copies", "held")
+    return pairs.groupBy("component", "left_block", "right_block").applyInArrow(compare_block(similar, percent), "band int, a long, b long, links long")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Links documents whose sets of `words`-word shingles have a Jaccard similarity of `percent` / 100 or more.
 
@@ -197,48 +251,37 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     named = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     rows = saved(set_signatures(docs, words), "signatures")
     same = ["n_shingles", "sum_a", "sum_b"]
-    classes = saved(
-        rows.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")),
-        "classes",
-    )
-    first = rows.where("doc_id IS NOT NULL").join(classes, same).select("doc_id", "first_id")
+    sized = rows.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy(*same)
+    classes = saved(sized.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("sketch").alias("sketch")), "classes")
+    rows, firsts = rows.drop("sketch"), classes.drop("sketch")
+    first = rows.where("doc_id IS NOT NULL").join(firsts, same).select("doc_id", "first_id")
     edges = candidate_edges(named, words, percent)
-    edges = edges.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b")
-    # Documents of very different sizes never link, so the candidates of each size band are clustered on their own.
-    ends = [F.xxhash64("band", "first_a").alias("a"), F.xxhash64("band", "first_b").alias("b")]
-    edges = saved(edges.where("first_a <> first_b").select("band", "first_a", "first_b", *ends).distinct(), "edges")
-    nodes = edges.select("band", F.col("first_a").alias("first_id"), F.col("a").alias("node"))
-    nodes = nodes.union(edges.select("band", "first_b", "b")).distinct()
-    clusters = components(edges.select("a", "b")).join(nodes, "node").drop("node")
-
-    members = clusters.join(classes, "first_id")
-    totals = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
-    members = members.join(totals, "component").select(F.col("first_id").alias("doc_id"), "component", "band", "blocks", *same, "copies")
+    edges = edges.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b").select("band", F.col("first_a").alias("a"), F.col("first_b").alias("b"))
+
+    about = ["component", "band", F.col("first_id").alias("doc_id"), *same, "copies"]
+    sketched = clustered(edges).join(classes, "first_id").select(*about, F.col("sketch").alias("held"))
+    # A sketch is far smaller than its set, so that its blocks may be larger.
+    likely = compared_blocks(with_blocks(sketched, 4 * BLOCK_SHINGLES), similar_sketches, percent)
+    members = with_blocks(clustered(likely.select("band", "a", "b")).join(firsts, "first_id").select(*about), BLOCK_SHINGLES)
 
     def sets_of(batches):
         for batch, sets in _with_sets(batches, words):
             kept = batch.drop_columns(["text"])
             sums = np.array([int(mix(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets])
             own = pa.array(sums == batch.column("sum_a").to_numpy())
-            yield kept.append_column("shingles", pa.array([s.tobytes() for s in sets], pa.binary())).filter(own)
+            yield kept.append_column("held", pa.array([s.tobytes() for s in sets], pa.binary())).filter(own)
 
-    member_type = "doc_id long, component long, band int, blocks int, n_shingles long, sum_a long, sum_b long, copies long"
-    full = members.join(named, "doc_id").mapInArrow(sets_of, f"{member_type}, shingles binary").dropDuplicates(["component", "doc_id", *same])
-    block = F.pmod(F.xxhash64("doc_id", "sum_a"), F.col("blocks")).cast("int")
-    pairs = full.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.select(
-        "component", "band", F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block"), "block", "doc_id", "copies", "shingles"
-    )
-    compared = saved(pairs.groupBy("component", "left_block", "right_block").applyInArrow(compare_block(percent), "a long, b long, links long"), "compared")
+    member_type = "doc_id long, component long, band int, n_shingles long, sum_a long, sum_b long, copies long, blocks int"
+    full = members.select("doc_id", "component", "band", *same, "copies", "blocks").join(named, "doc_id")
+    full = full.mapInArrow(sets_of, f"{member_type}, held binary").dropDuplicates(["component", "doc_id", *same])
+    compared = saved(compared_blocks(full, similar_sets, percent), "compared")
 
     # A document's own copies are linked with it as well, and so are the texts that share an id.
-    shared = rows.join(classes, same).where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
+    shared = rows.join(firsts, same).where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     groups = components(compared.select("a", "b").union(shared))
     links = compared.groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("links"))
     return (
-        rows.join(classes, same, "left")
+        rows.join(firsts, same, "left")
         .join(links, "first_id", "left")
         .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select(

@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import pytest
 
+from transitlake.llm import repeated_spans as rs
 from transitlake.llm.repeated_spans import documents_without_repeats, repeated_spans, without_repeats
 
 
@@ -81,3 +82,21 @@ def test_equal_rows_nulls_and_extra_columns(spark):
     # The text without an id comes first; both rows of document 5 repeat it.
     assert got == [(1, None, 30, 0), (2, 5, 30, 30), (3, 5, 30, 30), (4, None, 0, 0)]
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_windows_with_partly_equal_hashes_stay(spark):
+    """Made-up notices that differ in their last word only; the lower halves of their hashes are the same."""
+    notice = "all rights reserved by the publisher this notice belongs to the printed edition of the yearbook with the number "
+    docs = spark.createDataFrame([(1, notice + "n224794"), (2, notice + "n181172")], "doc_id long, text string")
+    assert [r.n_removed for r in without_repeats(docs).collect()] == [0, 0]
+
+
+def test_spans_are_compared_word_by_word(spark, monkeypatch):
+    """A span that was matched wrongly, by made-up equal hashes, removes nothing; a true one beside it does."""
+    text = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, text), (2, text + " end"), (3, text.replace("w7", "other"))], "doc_id long, text string")
+    version = {r.doc: r.version for r in rs._keyed(docs).collect()}
+    spans = spark.createDataFrame([(d, version[d], 0, 1, 1, version[1], 0) for d in (2, 3)], rs.SPANS)
+    monkeypatch.setattr(rs, "_matched_spans", lambda keyed, window: spans)
+    assert {r.doc_id: r.text for r in without_repeats(docs).collect()} == {1: text, 2: "end", 3: text.replace("w7", "other")}
+    assert [r.doc for r in repeated_spans(docs).collect()] == [2]

@@ -6,13 +6,14 @@ path without branches, and travel as one row that this run (its anchor)
 addresses: equal windows always have equal anchors, so they meet. Within an
 anchor the first place of every window is its source; neighbouring windows
 whose sources are neighbours too are compacted to one span with the source's
-coordinates.
+coordinates. The words at both places of a span are then compared.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from itertools import compress
 
 import numpy as np
@@ -20,13 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.llm.tables import saved
 from transitlake.llm.words import hashed_words, mix, sequence_hashes, split_words, text_slices
 
 # Words of an anchor, the run that addresses the windows holding it.
 ANCHOR_WORDS = 6
-PATHS = "anchor long, doc long, version int, start int, windows binary, length int, source_doc long, source_start int"
-SPANS = "doc long, version int, start int, length int, source_doc long, source_start int"
-SPAN_COLUMNS = ["doc", "version", "start", "length", "source_doc", "source_start"]
+PATHS = "anchor long, doc long, version int, start int, windows binary, length int, source_doc long, source_version int, source_start int"
+SPANS = "doc long, version int, start int, length int, source_doc long, source_version int, source_start int"
+SPAN_COLUMNS = ["doc", "version", "start", "length", "source_doc", "source_version", "source_start"]
+# Where the words of a span are repeated from.
+PLACE = ["source_doc", "source_version", "source_start", "length"]
 
 
 def _paths(window: int):
@@ -57,8 +61,8 @@ def _paths(window: int):
             doc, version, start = ids[owner[whole[first]]], versions[owner[whole[first]]], place[whole[first]]
             again = source != np.arange(len(source))
             same = (doc == doc[source]) & (version == version[source]) & (start == start[source])
-            offsets = np.r_[0, np.cumsum(np.where(again, 0, 4 * length))].astype(np.int32)
-            kept = hashes[np.repeat(~again, length)].astype(np.uint32)
+            offsets = np.r_[0, np.cumsum(np.where(again, 0, 8 * length))].astype(np.int32)
+            kept = hashes[np.repeat(~again, length)]
             windows = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(offsets), pa.py_buffer(kept)])
             anchor = np.where(again, mix(path + start.astype(np.uint64)), short[at[first]])
             table = pa.RecordBatch.from_arrays(
@@ -70,9 +74,10 @@ def _paths(window: int):
                     windows,
                     pa.array(length.astype(np.int32)),
                     pa.array(doc[source], mask=~again),
+                    pa.array(version[source], mask=~again),
                     pa.array(start[source].astype(np.int32), mask=~again),
                 ],
-                ["anchor", "doc", "version", "start", "windows", "length", "source_doc", "source_start"],
+                ["anchor", "doc", "version", "start", "windows", "length", "source_doc", "source_version", "source_start"],
             )
             yield table.filter(pa.array(~(again & same)))
 
@@ -111,17 +116,21 @@ def _spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc, version = table.column("doc").to_numpy()[row], table.column("version").to_numpy()[row]
         begins = np.r_[True, row[1:] != row[:-1]]
         start = np.arange(len(row)) - np.flatnonzero(begins)[row] + table.column("start").to_numpy()[row]
-        windows = np.frombuffer(b"".join(table.column("windows").to_pylist()), np.uint32)
-        _, earliest, which = np.unique(mix(table.column("anchor").to_numpy().view(np.uint64))[row] + windows, return_index=True, return_inverse=True)
-        source = earliest[which]
+        windows = np.frombuffer(b"".join(table.column("windows").to_pylist()), np.uint64)
+        anchor = table.column("anchor").to_numpy()[row]
+        # Places are in order within an anchor, and a stable sort keeps them so.
+        order = np.lexsort((windows, anchor))
+        other = np.r_[True, (windows[order][1:] != windows[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])]
+        source = np.empty_like(order)
+        source[order] = order[other][np.cumsum(other) - 1]
         again = (doc != doc[source]) | (version != version[source]) | (start != start[source])
-        doc_, start_ = doc[source], start[source]
-        new = begins | np.r_[True, ~again[:-1] | (doc_[1:] != doc_[:-1]) | (start_[1:] != start_[:-1] + 1)]
+        doc_, version_, start_ = doc[source], version[source], start[source]
+        new = begins | np.r_[True, ~again[:-1] | (doc_[1:] != doc_[:-1]) | (version_[1:] != version_[:-1]) | (start_[1:] != start_[:-1] + 1)]
         first = np.flatnonzero(again & new)
         if len(first):
             span = np.cumsum(new)[again]
             length = np.unique(span, return_counts=True)[1]
-            columns = [doc[first], version[first], start[first].astype(np.int32), length.astype(np.int32), doc_[first], start_[first].astype(np.int32)]
+            columns = [doc[first], version[first], start[first].astype(np.int32), length.astype(np.int32), doc_[first], version_[first], start_[first].astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], SPAN_COLUMNS)
 
 
@@ -130,17 +139,74 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"doc": F.coalesce("doc_id", F.lit(-(2**63))), "version": F.hash("text")})
 
 
+def _matched_spans(keyed: DataFrame, window: int) -> DataFrame:
+    """Spans of windows whose hashes, and those of their anchors, also occur earlier."""
+    paths = keyed.select("doc", "version", "text").where("text IS NOT NULL").mapInArrow(_paths(window), PATHS)
+    return paths.repartition("anchor").sortWithinPartitions("anchor", "doc", "version", "start").mapInArrow(_spans, SPANS)
+
+
+def _digest(words: list[bytes], start: int, length: int, window: int) -> bytes:
+    """A cryptographic digest of the words that `length` windows from `start` on cover."""
+    return blake2b(b" ".join(words[start : start + length + window - 1]), digest_size=16).digest()
+
+
+def _source_digests(keyed: DataFrame, spans: DataFrame, window: int) -> DataFrame:
+    """Each source place of spans with the digest of the words that its document has there."""
+    places = spans.groupBy(F.col("source_doc").alias("doc"), F.col("source_version").alias("version")).agg(F.collect_set(F.struct("source_start", "length")).alias("places"))
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            rows = []
+            for doc, version, text, own in zip(*(batch.column(c).to_pylist() for c in ("doc", "version")), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("places").to_pylist(), strict=True):
+                words = split_words(text)
+                rows += [(doc, version, p["source_start"], p["length"], _digest(words, p["source_start"], p["length"], window)) for p in own]
+            if rows:
+                kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], [*PLACE, "digest"])
+
+    found = keyed.select("doc", "version", "text").join(places, ["doc", "version"]).mapInArrow(read, "source_doc long, source_version int, source_start int, length int, digest binary")
+    # Rows equal in id and text give the same places.
+    return found.dropDuplicates(PLACE)
+
+
+def _with_spans(docs: DataFrame, window: int) -> DataFrame:
+    """docs with `doc`, `version` and the matched spans of each document, each with the digest of its source's words."""
+    keyed = _keyed(docs)
+    # Written out, because the places and the spans are read apart, and so that Spark can split a place with many repeats.
+    spans = saved(_matched_spans(keyed, window), "spans")
+    digests = saved(_source_digests(keyed, spans, window), "digests")
+    spans = spans.join(digests, PLACE).groupBy("doc", "version").agg(F.collect_list(F.struct("start", "length", "source_doc", "source_start", "digest")).alias("spans"))
+    return keyed.join(spans, ["doc", "version"], "left")
+
+
+def _equal_spans(words: list[bytes], spans: list[dict] | None, window: int) -> list[dict]:
+    """The spans whose words are the same as those of their source."""
+    return [s for s in spans or () if _digest(words, s["start"], s["length"], window) == s["digest"]]
+
+
 def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     """Every span of windows of docs (doc_id, text) that also start earlier: smaller doc_id, or earlier in the document.
 
     Returns (doc, version, start, length, source_doc, source_start): `length`
     consecutive windows from word `start` on repeat those from `source_start`
-    of `source_doc` on. Windows are matched by 96-bit fingerprints of their
-    words. Rows equal in id and text count as one document; a null doc_id comes
-    before all others; texts shorter than a window have no spans.
+    of `source_doc` on. Windows are matched by 64-bit hashes of their words and
+    of their anchors, and a span counts only if a 128-bit digest of its words
+    equals that of the words at its source. Rows equal in id and text count as
+    one document; a null doc_id comes before all others; texts shorter than a
+    window have no spans.
     """
-    paths = _keyed(docs).select("doc", "version", "text").where("text IS NOT NULL").mapInArrow(_paths(window), PATHS)
-    return paths.repartition("anchor").sortWithinPartitions("anchor", "doc", "version", "start").mapInArrow(_spans, SPANS)
+    columns = ["doc", "version", "start", "length", "source_doc", "source_start"]
+
+    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            rows = []
+            for doc, version, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc", "version")), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("spans").to_pylist(), strict=True):
+                rows += [{"doc": doc, "version": version} | s for s in _equal_spans(split_words(text), spans, window)]
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], k) for c, k in zip(columns, kinds, strict=True)], columns)
+
+    matched = _with_spans(docs, window).where("spans IS NOT NULL").select("doc", "version", "text", "spans")
+    return matched.mapInArrow(check, "doc long, version int, start int, length int, source_doc long, source_start int").distinct()
 
 
 def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -150,8 +216,7 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     texts and columns stay as they are (`doc`, `version`, `n_words` and
     `n_removed` are reserved).
     """
-    spans = repeated_spans(docs, window).groupBy("doc", "version").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    keyed = _keyed(docs).join(spans, ["doc", "version"], "left")
+    keyed = _with_spans(docs, window)
     columns = [c for c in keyed.columns if c not in ("doc", "version", "spans", "text")]
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +225,7 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
             for text, spans in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("spans").to_pylist(), strict=True):
                 words = split_words(text)
                 n_words.append(len(words))
-                if spans:
+                if spans := _equal_spans(words, spans, window):
                     covered = np.zeros(len(words) + 1, np.int64)
                     for span in spans:
                         covered[span["start"]] += 1

@@ -38,6 +38,30 @@ def test_host_and_declaration_decide_where_the_text_cannot(spark):
     assert identify_languages(spark.createDataFrame([], "text string, declared string, suffix string, host string"), model).count() == 0
 
 
+def test_texts_in_no_known_language(spark, sf001):
+    """Sentences in languages without labelled texts, and made-up random letters, have no language."""
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    letters = np.random.default_rng(4).choice(list("abcdefghijklmnopqrstuvwxyz  "), 400)
+    texts = [
+        "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心",
+        "你好",
+        "".join(letters),
+    ]
+    records = spark.createDataFrame([(t, None, None, None) for t in texts], "text string, declared string, suffix string, host string")
+    assert [(r.language, r.probability) for r in identify_languages(records, fit_model(docs)).collect()] == [(None, None)] * len(texts)
+
+
+def test_rare_labelled_language(spark):
+    """Made-up labels: one text in a thousand is Finnish, and it is enough to know the language."""
+    finnish = "kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan"
+    rows = [(f"the house and the dog number {i} are here", "en") for i in range(3000)] + [(finnish, "fi")] * 3
+    model = fit_model(spark.createDataFrame(rows, "text string, lang string"), 100)
+    records = spark.createDataFrame([(finnish.upper(), None, None, None)], "text string, declared string, suffix string, host string")
+    assert [r.language for r in identify_languages(records, model).collect()] == ["fi"]
+
+
 def test_page_evidence(spark):
     html = '<!DOCTYPE html><HTML class="x" lang="de-AT"><script>var a="<p>no";</script><p>Ja<!-- no --></p>'
     rows = page_evidence(spark.createDataFrame([(1, "https://www.Example.at:80/x?y", html), (2, None, None)], "page_id long, url string, html string")).collect()

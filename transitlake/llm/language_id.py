@@ -5,7 +5,8 @@ declares, the suffix of its address, and its host. What a declaration or a
 suffix is worth, and which languages a host serves, is counted over the whole
 corpus with grouped aggregations. A host's distribution is smoothed towards
 that of its parent domain, and the domain's towards that of the corpus, so a
-host with few texts says little.
+host with few texts says little. A text whose trigrams fit no known language as
+well as held-out texts fit their own has no language.
 """
 
 from __future__ import annotations
@@ -24,46 +25,88 @@ TABLE_BITS = 16
 SLICE_BYTES = 2 << 20
 # Neighbouring trigrams are not independent: a text counts as so many trigrams at most.
 EVIDENCE_TRIGRAMS = 60
+# The share of trigrams that a language's sample has not shown; they are equally likely in every language.
+UNSEEN = 0.05
+# A shorter text may be a name or a rare word of any language, so other evidence may decide about it.
+TELLING_TRIGRAMS = 20
+# Each language has at least so many texts in the sample, if there are as many.
+LEAST_SAMPLE = 50
 # Texts that a parent's distribution weighs as much as, and as many for each value of a declaration or suffix.
 PARENT_WEIGHT, VALUE_WEIGHT = 20.0, 2.0
 
 
+# ASCII characters other than letters only separate words.
+SEPARATED = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
+
+
+def _codes(data: np.ndarray) -> np.ndarray:
+    data = data.astype(np.uint32)
+    return (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(2654435761) >> np.uint32(32 - TABLE_BITS)
+
+
+# The place of three separators, which say nothing about the language.
+BLANK = int(_codes(np.full(3, 32, np.uint8))[0])
+
+
 def trigram_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The table places of all byte trigrams of texts, each text between two spaces, and where each text starts."""
-    held = [b" " + (t or b"").lower() + b"  " for t in texts.cast(pa.binary()).to_pylist()]
-    data = np.frombuffer(b"".join(held), np.uint8).astype(np.uint32)
-    code = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(2654435761)
+    held = [b" " + (t or b"").translate(SEPARATED) + b"  " for t in pa.compute.utf8_lower(texts).cast(pa.binary()).to_pylist()]
     starts = np.cumsum([0, *(len(t) for t in held)])[:-1]
-    return code >> np.uint32(32 - TABLE_BITS), starts
+    return _codes(np.frombuffer(b"".join(held), np.uint8)), starts
+
+
+def _log_chances(counts: np.ndarray) -> np.ndarray:
+    return np.log((1 - UNSEEN) * counts / max(1, counts.sum()) + UNSEEN / (1 << TABLE_BITS))
 
 
 class TrigramModel:
-    """Log-probabilities of trigrams in each language, from labelled texts."""
+    """Log-probabilities of trigrams in each language, from labelled texts, and the least mean that a text of the language has."""
 
     def __init__(self, texts: list[str], labels: list[str]):
         self.languages = sorted(set(labels))
         self.table = np.empty((len(self.languages), 1 << TABLE_BITS), np.float32)
+        self.least = np.full(len(self.languages), np.inf)
         for k, language in enumerate(self.languages):
-            places, _ = trigram_places(pa.array([t for t, x in zip(texts, labels, strict=True) if x == language]))
-            counts = np.bincount(places, minlength=1 << TABLE_BITS) + 0.05
-            self.table[k] = np.log(counts / counts.sum())
-
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """Mean log-probability of a text's trigrams, (texts, languages)."""
+            places, starts = trigram_places(pa.array([t for t, x in zip(texts, labels, strict=True) if x == language], pa.string()))
+            parts = [p[p != BLANK] for p in np.split(places, starts[1:])]
+            counts = np.bincount(np.concatenate(parts), minlength=1 << TABLE_BITS)
+            self.table[k] = _log_chances(counts)
+            self.table[k, BLANK] = 0
+            # Each text is scored by the others; a language's only text by its own halves.
+            parts = np.array_split(parts[0], 2) if len(parts) == 1 else parts
+            held_out = [_log_chances(counts - np.bincount(p, minlength=len(counts)))[p].mean() for p in parts if len(p)]
+            if held_out:
+                # Half way from the lowest hundredth of them to a text of unseen trigrams only.
+                self.least[k] = (np.quantile(held_out, 0.01) + np.log(UNSEEN / (1 << TABLE_BITS))) / 2
+
+    def scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Mean log-probability of a text's trigrams, (texts, languages), and the number of trigrams."""
         places, starts = trigram_places(texts)
-        lengths = np.diff(np.r_[starts, len(places)])
-        return np.stack([np.add.reduceat(t[places], starts, dtype=np.float64) / lengths for t in self.table], axis=1)
+        lengths = np.add.reduceat(places != BLANK, starts, dtype=np.int64)
+        return np.stack([np.add.reduceat(t[places], starts, dtype=np.float64) / np.maximum(lengths, 1) for t in self.table], axis=1), lengths
+
+    def fits(self, scores: np.ndarray) -> np.ndarray:
+        """Whether a text's best language is one that such a text can be in."""
+        best = scores.argmax(axis=1)
+        return scores[np.arange(len(scores)), best] >= self.least[best]
 
 
 def fit_model(labelled: DataFrame, sample_texts: int = 1000) -> TrigramModel:
-    """Fits on a random sample of at most sample_texts rows of labelled (text, lang)."""
+    """Fits on a random sample of labelled (text, lang) with an equal number of texts of each language, as far as there are as many.
+
+    The sample has at most sample_texts rows, or LEAST_SAMPLE of each language if that is more.
+    """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    # A fifth more than wanted is drawn, so that the limit is what decides.
-    share = min(1.0, 1.2 * sample_texts / max(1, labelled.count()))
-    rows = labelled.sample(share, seed=7).limit(sample_texts).collect()
-    if not rows:
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not counts:
         raise ValueError("there are no labelled texts to fit on")
-    return TrigramModel([r.text for r in rows], [r.lang for r in rows])
+    most = max(LEAST_SAMPLE, sample_texts // len(counts))
+    # A fifth more than wanted is drawn, so that the limit is what decides.
+    drawn: dict[str, list[str]] = {language: [] for language in counts}
+    for r in labelled.sampleBy("lang", {language: min(1.0, 1.2 * most / n) for language, n in counts.items()}, seed=7).collect():
+        drawn[r["lang"]].append(r["text"])
+    rows = [(text, language) for language, texts in drawn.items() for text in texts[:most]]
+    return TrigramModel([text for text, _ in rows], [language for _, language in rows])
 
 
 def _normal(logs: np.ndarray) -> np.ndarray:
@@ -86,10 +129,12 @@ def _as_rows(lists: pa.Array, width: int) -> np.ndarray:
 def identify_languages(records: DataFrame, model: TrigramModel, least_probability: float = 0.5) -> DataFrame:
     """Adds language and probability to records (text, declared, suffix, host, ...).
 
-    language is null where the text has no letters, or where no language
-    reaches least_probability. Null or unknown evidence of one kind leaves the
-    decision to the others. All other columns stay; names that begin with
-    `_p` are reserved.
+    language is null where the text has no letters, where it is in none of the
+    model's languages, or where no language reaches least_probability;
+    probability is null in the first two cases. A text too short to tell takes
+    its language from the other evidence, if there is any. Null or unknown
+    evidence of one kind leaves the decision to the others. All other columns
+    stay; names that begin with `_p` are reserved.
     """
     names = model.languages
     columns = [c for c in records.columns if c != "text"]
@@ -97,16 +142,16 @@ def identify_languages(records: DataFrame, model: TrigramModel, least_probabilit
     def run(batches):
         for batch in text_slices(batches, "text", SLICE_BYTES):
             texts = batch.column("text")
-            sizes = pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-            logs = model.scores(texts) * np.minimum(sizes, EVIDENCE_TRIGRAMS)[:, None]
+            scores, lengths = model.scores(texts)
+            logs, fits = scores * np.minimum(lengths, EVIDENCE_TRIGRAMS)[:, None], model.fits(scores)
             letters = pa.compute.fill_null(pa.compute.match_substring_regex(texts, r"\p{L}"), False)
-            # The text's own probabilities are what the other kinds of evidence are counted with.
-            held = [*(batch.column(c) for c in columns), letters, _as_lists(logs), _as_lists(_normal(logs))]
-            yield pa.RecordBatch.from_arrays(held, [*columns, "_pletters", "_plogs", "_pchances"])
+            # The text's own probabilities are what the other kinds of evidence are counted with; one in no known language counts for none.
+            held = [*(batch.column(c) for c in columns), letters, pa.array(fits), pa.array(lengths < TELLING_TRIGRAMS), _as_lists(logs), _as_lists(_normal(logs) * fits[:, None])]
+            yield pa.RecordBatch.from_arrays(held, [*columns, "_pletters", "_pfits", "_pshort", "_plogs", "_pchances"])
 
     kinds = dict(records.dtypes)
     kept = ", ".join(f"`{c}` {kinds[c]}" for c in columns)
-    scored = records.select(*columns, "text").mapInArrow(run, f"{kept}, _pletters boolean, _plogs array<double>, _pchances array<double>")
+    scored = records.select(*columns, "text").mapInArrow(run, f"{kept}, _pletters boolean, _pfits boolean, _pshort boolean, _plogs array<double>, _pchances array<double>")
     scored = saved(scored.withColumn("_pparent", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1)), "scored")
 
     sums = F.array(*(F.coalesce(F.sum(F.col("_pchances")[k]), F.lit(0.0)) for k in range(len(names))))
@@ -128,10 +173,13 @@ def identify_languages(records: DataFrame, model: TrigramModel, least_probabilit
             for key in ("declared", "suffix"):
                 # How much likelier the language is among records with this value than in the corpus.
                 logs += np.log((others[key] / corpus + VALUE_WEIGHT) / (others[key].sum(axis=1, keepdims=True) + VALUE_WEIGHT))
-            chances, letters = _normal(logs), batch.column("_pletters").to_numpy(zero_copy_only=False)
+            letters, fits, short = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_pletters", "_pfits", "_pshort"))
+            # Half a text is the least that counts as other evidence; what is left of sums that cancel out is less.
+            known = letters & (fits | short & (sum(o.sum(axis=1) for o in others.values()) > 0.5))
+            chances = _normal(logs)
             best = chances.max(axis=1)
-            language = pa.array(np.array(names, object)[chances.argmax(axis=1)], pa.string(), mask=~letters | (best < least_probability))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), language, pa.array(best, mask=~letters)], [*columns, "language", "probability"])
+            language = pa.array(np.array(names, object)[chances.argmax(axis=1)], pa.string(), mask=~known | (best < least_probability))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), language, pa.array(best, mask=~known)], [*columns, "language", "probability"])
 
     return found.mapInArrow(weigh, f"{kept}, language string, probability double")
 

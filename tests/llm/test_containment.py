@@ -8,7 +8,7 @@ import pytest
 
 from transitlake.llm.containment import bands_needed, find_contained
 from transitlake.llm.decontamination import contaminated_documents, without_benchmark_items
-from transitlake.llm.licences import find_licences, licensed_documents
+from transitlake.llm.licences import NOTICES, find_licences, licensed_documents
 
 
 def runs(text):
@@ -79,3 +79,45 @@ def test_licences_by_their_lines(spark, sf001):
     assert {(r.doc_id, r.licence) for r in licensed_documents(spark, sf001).collect()} == want
     docs = spark.createDataFrame([(1, "licensed\nunder cc-by 4.0 x"), (2, None)], "doc_id long, text string")
     assert [(r.doc_id, r.licence) for r in find_licences(docs).collect()] == [(1, "CC-BY-4.0")]
+
+
+HEADER = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version. */
+int main() {{ return 0; }}"""
+LICENCE_TEXTS = [
+    (HEADER.format("", "2"), {"GPL-2.0"}),
+    (HEADER.format("", "3"), {"GPL-3.0"}),
+    (HEADER.format("Library ", "2"), {"LGPL-2.0"}),
+    (HEADER.format("Lesser ", "2.1"), {"LGPL-2.1"}),
+    (HEADER.format("Lesser ", "3"), {"LGPL-3.0"}),
+    (HEADER.format("Affero ", "3"), {"AGPL-3.0"}),
+    ("# under the terms of the GNU General Public License version 2 as\n# published by the Free Software Foundation.", {"GPL-2.0"}),
+    ("GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\nCopyright (C) 1989, 1991", {"GPL-2.0"}),
+    ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nCopyright (C) 2007", {"GPL-3.0"}),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nCopyright (C) 2007", {"LGPL-3.0"}),
+    ("GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007\n\nCopyright (C) 2007", {"AGPL-3.0"}),
+    ("Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/", {"Apache-2.0"}),
+    ("Creative Commons Attribution-ShareAlike 4.0 International Public\nLicense", {"CC-BY-SA-4.0"}),
+    ("// SPDX-License-Identifier: MIT\nint x;", {"MIT"}),
+    ("<!--SPDX-License-Identifier: gpl-3.0-or-later-->", {"GPL-3.0"}),
+    ("/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR BSD-3-Clause */", {"GPL-2.0", "BSD-3-Clause"}),
+    ("# SPDX-License-Identifier: NOASSERTION", set()),
+    ("The GNU General Public License is one of many licences.", set()),
+]
+
+
+def test_source_headers_licence_texts_and_identifiers(spark):
+    docs = spark.createDataFrame([(i, "some code first\n" + text) for i, (text, _) in enumerate(LICENCE_TEXTS)], "doc_id long, text string")
+    rows = find_licences(docs).collect()
+    got = {i: {r.licence for r in rows if r.doc_id == i} for i in range(len(LICENCE_TEXTS))}
+    assert got == {i: names for i, (_, names) in enumerate(LICENCE_TEXTS)}
+    assert len(rows) == sum(len(names) for names in got.values())
+    assert [r.first_word for r in rows if r.licence == "MIT"] == [3]
+
+
+def test_every_notice_is_found_as_its_own_licence(spark):
+    docs = spark.createDataFrame([(i, f"words before it {text} and words after it") for i, (_, text) in enumerate(NOTICES)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.licence) for r in find_licences(docs).collect())
+    assert got == [(i, licence) for i, (licence, _) in enumerate(NOTICES)]

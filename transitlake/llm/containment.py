@@ -25,16 +25,20 @@ def bands_needed(containment: float, missed: float) -> int:
     return math.ceil(math.log(missed) / math.log(1 - containment))
 
 
+def word_list(text: Column) -> Column:
+    """The words of a text in order; none for null."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+
+
 def shingles(text: Column) -> Column:
     """The shingle hashes of a text in order; a shorter text is one shingle, and one without words has none."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
     def runs(w: Column) -> Column:
         run = F.transform(F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS), lambda i: F.xxhash64(*(w[i + k] for k in range(SHINGLE_WORDS))))
         return F.when(F.size(w) >= SHINGLE_WORDS, run).when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.array().cast("array<long>"))
 
     # The words are bound to a name, so they are split once and not for each shingle.
-    return F.transform(F.array(words), runs)[0]
+    return F.transform(F.array(word_list(text)), runs)[0]
 
 
 def first_shingle(among: Column, band: int) -> Column:

@@ -18,12 +18,12 @@ def runs(text):
 
 def expected(docs, items, least=0.8):
     """Pairs whose containment reaches the limit in some run of words at most twice as long as the item."""
-    found, sets = set(), {i: set(runs(t)) for i, t in items}
+    found, sets = set(), {i: (set(runs(t)), len(runs(t))) for i, t in items}
     for doc, text in docs:
         own = runs(text)
-        for item, wanted in sets.items():
+        for item, (wanted, length) in sets.items():
             hits = [k for k, s in enumerate(own) if s in wanted]
-            if any(len(set(own[k : k + len(wanted)]) & wanted) >= least * len(wanted) > 0 for k in hits):
+            if any(len(set(own[k : k + length]) & wanted) >= least * len(wanted) > 0 for k in hits):
                 found.add((doc, item))
     return found
 
@@ -57,6 +57,20 @@ def test_changed_passages_of_many_sizes(spark):
     assert kept == {d for d, _ in docs} - {d for d, _ in got}
 
 
+def test_item_with_a_refrain(spark):
+    """A made-up song of 140 words, most of them a repeated sentence, copied to many places of longer texts."""
+
+    def words(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    song = " ".join([words("first", 20), *[words("refrain", 20)] * 5, words("last", 20)])
+    docs = [(n, f"{words('before', n)} {song} {words('after', 300)}") for n in range(0, 260, 20)]
+    items = [(1, song)]
+    found = find_contained(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected(docs, items) == {(n, 1) for n, _ in docs}
+    assert {r.containment for r in found} == {1.0}
+
+
 def test_columns_stay_and_empty_tables(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(1, text, "a"), (2, "x " + text, "b"), (3, "other", "c")], "doc_id long, text string, version string")

@@ -56,9 +56,10 @@ def find_contained(docs: DataFrame, items: DataFrame, containment: float = 0.8,
     one of fewer than five words matches only a text that is equal to it. Null
     ids are returned like others.
     """
-    sized = items.select("item_id", F.array_distinct(shingles(F.col("text"))).alias("item_shingles")).where("size(item_shingles) > 0")
+    sized = items.select("item_id", shingles(F.col("text")).alias("item_shingles")).where("size(item_shingles) > 0")
+    # An item with repeated passages is longer than its distinct shingles, and its windows must hold all of it.
     size_class = F.pow(2.0, F.ceil(F.log2(F.size("item_shingles")))).cast("int")
-    sized = saved(sized.withColumn("span", size_class), "items")
+    sized = saved(sized.select("item_id", F.array_distinct("item_shingles").alias("item_shingles"), size_class.alias("span")), "items")
     first = [first_shingle(F.col("item_shingles"), band) for band in range(bands_needed(containment, missed))]
     # Written out, so that Spark knows its size when it chooses the join.
     bands = saved(sized.select("span", F.explode(F.array_distinct(F.array(*first))).alias("shingle")).distinct(), "bands")

@@ -64,10 +64,13 @@ def test_documents_equal_plain_offsets(spark, folder, request):
 
 def test_odd_texts_repeated_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, groups string, row int")
-    summary = lambda d: alignment_summary(aligned_texts(d, tokenizer_path(A), tokenizer_path(B)))
+    summary = lambda d: alignment_summary(d, tokenizer_path(A), tokenizer_path(B))
     want = plain(dict(enumerate(TEXTS)))
     assert {r.doc_id: tuple(r)[1:] for r in summary(docs).collect()} == want
     assert want[3][0] and want[5][0] and want[7][0]
+    for r in aligned_texts(docs, tokenizer_path(A), tokenizer_path(B)).collect():
+        text = ";".join(",".join(map(str, g.a)) + "|" + ",".join(map(str, g.b)) for g in r.groups)
+        assert want[r.doc_id][-1] == (sha256(text.encode()).hexdigest() if text else "")
     same = docs.selectExpr("NULL AS doc_id", "text", "groups", "row")
     assert sorted(r.groups_sha256 for r in summary(same).collect()) == sorted(w[-1] for w in want.values())
     assert summary(docs.limit(0)).count() == 0
@@ -78,11 +81,11 @@ def test_overlaps_are_all_pairs_that_share_a_byte():
         rows, at = [], 0
         for doc, own in enumerate(lengths):
             for n in own:
-                rows.append((doc, 7, at, at + n, len(rows)))
+                rows.append((doc, at, at + n, len(rows)))
                 at += n
-        return pd.DataFrame(rows, columns=["doc", "id", "start", "end", "token"])
+        return pd.DataFrame(rows, columns=["doc", "start", "end", "token"])
 
     a, b = table([3, 1, 2, 4], [5]), table([1, 4, 1, 1, 3], [2, 3])
-    got = overlaps(a, b)[["token_a", "token_b"]].itertuples(index=False, name=None)
+    got = list(overlaps(a, b)[["token_a", "token_b"]].itertuples(index=False, name=None))
     want = [(x.token, y.token) for x in a.itertuples() for y in b.itertuples() if x.doc == y.doc and x.start < y.end and y.start < x.end]
     assert sorted(got) == sorted(want)

@@ -10,6 +10,9 @@ cut into groups of tokens that spell the same bytes.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -72,12 +75,24 @@ class PieceTokens:
         return [np.array([i for _ in own for i in next(encoded)], np.int32) for own in parts]
 
 
-def token_table(ids: list[np.ndarray], token_bytes: list[bytes]) -> pd.DataFrame:
-    """One row per token: its document's number, id, and first and last byte's place in the batch (end excluded)."""
-    lengths = np.array([len(b) for b in token_bytes])
-    flat = np.concatenate(ids)
-    end = np.cumsum(lengths[flat])
-    return pd.DataFrame({"doc": np.repeat(np.arange(len(ids)), [len(i) for i in ids]), "id": flat, "start": end - lengths[flat], "end": end, "token": np.arange(len(flat))})
+class Alignment(NamedTuple):
+    """Some documents' tokens by either tokenizer; group i ends before token ends_a[i] of one side and ends_b[i] of the other."""
+
+    ids_a: np.ndarray
+    ids_b: np.ndarray
+    ends_a: np.ndarray
+    ends_b: np.ndarray
+    # Tokens of either side, and groups, per document.
+    sizes_a: np.ndarray
+    sizes_b: np.ndarray
+    groups: np.ndarray
+
+
+def token_table(ids: list[np.ndarray], lengths: np.ndarray) -> pd.DataFrame:
+    """One row per token: its document's number, and its first and last byte's place in the batch (end excluded)."""
+    size = lengths[np.concatenate(ids)]
+    end = np.cumsum(size)
+    return pd.DataFrame({"doc": np.repeat(np.arange(len(ids)), [len(i) for i in ids]), "start": end - size, "end": end, "token": np.arange(len(end))}, copy=False)
 
 
 def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
@@ -85,38 +100,46 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
     # Both tables are in order of start already, and a document starts at the same place in both.
     over_a = pd.merge_asof(a, b, on="start", by="doc", suffixes=("_a", "_b"))
     over_b = pd.merge_asof(b, a, on="start", by="doc", suffixes=("_b", "_a"))
-    columns = ["token_a", "token_b", "end_a", "end_b"]
     # A pair that starts together is found in both directions.
-    started_apart = over_b["start"].to_numpy() != a["start"].to_numpy()[over_b["token_a"].to_numpy()]
-    return pd.concat([over_a[columns], over_b.loc[started_apart, columns]], ignore_index=True)
+    apart = np.flatnonzero(over_b["start"].to_numpy() != a["start"].to_numpy()[over_b["token_a"].to_numpy()])
+    return pd.DataFrame({c: np.concatenate([over_a[c].to_numpy(), over_b[c].to_numpy()[apart]]) for c in ("token_a", "token_b", "end_a", "end_b")}, copy=False)
+
 
+def align(ids_a: list[np.ndarray], ids_b: list[np.ndarray], lengths_a: np.ndarray, lengths_b: np.ndarray) -> Alignment:
+    """Cuts the documents' tokens where overlapping tokens of both sides end together."""
+    a, b = token_table(ids_a, lengths_a), token_table(ids_b, lengths_b)
+    pairs = overlaps(a, b)
+    together = np.flatnonzero(pairs["end_a"].to_numpy() == pairs["end_b"].to_numpy())
+    last_a, last_b = (np.sort(pairs[c].to_numpy()[together], kind="stable") for c in ("token_a", "token_b"))
+    groups = np.bincount(a["doc"].to_numpy()[last_a], minlength=len(ids_a))
+    sizes = [np.array([len(i) for i in ids], np.int64) for ids in (ids_a, ids_b)]
+    return Alignment(np.concatenate(ids_a), np.concatenate(ids_b), last_a + 1, last_b + 1, *sizes, groups)
 
-def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(values))
 
+def _lists(values, ends: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), values if isinstance(values, pa.Array) else pa.array(values))
 
-def token_groups(ids_a: list[np.ndarray], ids_b: list[np.ndarray], bytes_a: list[bytes], bytes_b: list[bytes]) -> pa.ListArray:
-    """Per document, the smallest groups of tokens of either side that spell the same bytes."""
-    a, b = token_table(ids_a, bytes_a), token_table(ids_b, bytes_b)
-    pairs = overlaps(a, b)
-    together = pairs[pairs["end_a"] == pairs["end_b"]].sort_values("token_a")
-    ends_a, ends_b = (together[c].to_numpy() + 1 for c in ("token_a", "token_b"))
-    groups = pa.StructArray.from_arrays([_lists(a["id"].to_numpy(), ends_a), _lists(b["id"].to_numpy(), ends_b)], ["a", "b"])
-    per_document = np.bincount(a["doc"].to_numpy()[ends_a - 1], minlength=len(ids_a))
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(per_document)].astype(np.int32)), groups)
 
+def token_groups(found: Alignment) -> list[pa.Array]:
+    """Per document, the groups with the ids of both sides."""
+    groups = pa.StructArray.from_arrays([_lists(found.ids_a, found.ends_a), _lists(found.ids_b, found.ends_b)], ["a", "b"])
+    return [_lists(groups, np.cumsum(found.groups))]
 
-def aligned_texts(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:
+
+def aligned_texts(docs: DataFrame, byte_level_path: str, piece_path: str, describe: Callable[[Alignment], list[pa.Array]] = token_groups, columns: str = GROUPS) -> DataFrame:
     """docs (doc_id, text) as (doc_id, groups): the tokens of both tokenizers in groups that spell the same bytes.
 
     A group's `a` holds ids of the byte-level tokenizer, `b` those of the piece
     model. Strings of special tokens inside a text are plain text. A text that is
     null or empty, or that either side does not give back byte by byte, has no
-    groups. Every row of docs gives a row; other columns are not looked at.
+    tokens and no groups. Every row of docs gives a row; other columns are not
+    looked at. `describe` may make other `columns` of the documents' alignment.
     """
+    names = [c.split(" ", 1)[0] for c in columns.split(", ")]
 
     def run(batches):
         a, b = ByteLevelTokens.open(byte_level_path), PieceTokens.open(piece_path)
+        lengths = [np.array([len(x) for x in side.bytes]) for side in (a, b)]
         for batch in text_slices(batches, "text", SLICE_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids_a, ids_b = a.ids(texts), b.ids(texts)
@@ -124,37 +147,56 @@ def aligned_texts(docs: DataFrame, byte_level_path: str, piece_path: str) -> Dat
                 whole = b" " + text.encode()
                 if not text or any(b"".join(map(side.bytes.__getitem__, ids[i].tolist())) != whole for side, ids in ((a, ids_a), (b, ids_b))):
                     ids_a[i], ids_b[i] = ids_a[i][:0], ids_b[i][:0]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), token_groups(ids_a, ids_b, a.bytes, b.bytes)], ["doc_id", "groups"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *describe(align(ids_a, ids_b, *lengths))], ["doc_id", *names])
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}")
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {GROUPS}")
 
+def group_digests(found: Alignment) -> list[pa.Array]:
+    """Per document, n_a, n_b, n_groups, a digest of all groups written out, and the pairs of ids that end groups."""
+    end_a, end_b = np.zeros(len(found.ids_a), bool), np.zeros(len(found.ids_b), bool)
+    end_a[found.ends_a - 1] = end_b[found.ends_b - 1] = True
+    # In the written groups, an `a` token comes after the `b` tokens of earlier groups, a `b` token after the `a` tokens of its own too.
+    before_a = np.repeat(np.r_[0, found.ends_b[:-1]], np.diff(found.ends_a, prepend=0))
+    before_b = np.repeat(found.ends_a, np.diff(found.ends_b, prepend=0))
+    written = np.empty(len(end_a) + len(end_b), np.int64)
+    written[np.arange(len(end_a)) + before_a] = 3 * found.ids_a + end_a
+    written[np.arange(len(end_b)) + before_b] = 3 * found.ids_b + 2 * end_b
+    ids, start, digests = written.tolist(), 0, []
+    for size in (found.sizes_a + found.sizes_b).tolist():
+        text = b"".join(map(_written_ids.__getitem__, ids[start : start + size]))
+        digests.append(sha256(text[:-1]).hexdigest() if size else "")
+        start += size
+    links = found.ids_a[found.ends_a - 1].astype(np.int64) << 32 | found.ids_b[found.ends_b - 1]
+    return [*map(pa.array, (found.sizes_a, found.sizes_b, found.groups, digests)), _lists(links, np.cumsum(found.groups))]
 
-def alignment_summary(aligned: DataFrame) -> DataFrame:
-    """Per row of aligned texts its tokens, groups and links, and how common its links are in the whole corpus.
+
+class _WrittenIds(dict):
+    """An id followed by a comma, or by the sign after the last one of a group's side: 3 * id + 0, 1 or 2."""
+
+    def __missing__(self, key: int) -> bytes:
+        self[key] = b"%d" % (key // 3) + b",|;"[key % 3 : key % 3 + 1]
+        return self[key]
+
+
+_written_ids = _WrittenIds()
+
+
+def alignment_summary(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:
+    """Per row of docs its aligned tokens, groups and links, and how common its links are in the whole corpus.
 
     The last tokens of a group end together and so are linked. Either one's bytes
     end with the other's, so there are no more different pairs than the vocabularies
     have bytes, however large the corpus is; that makes the table of their counts
-    small enough to send to every task.
+    small enough to send to every task. Null, empty and altered texts have zeros.
     """
-    last = lambda g: F.struct(F.element_at(g["a"], -1).alias("a"), F.element_at(g["b"], -1).alias("b"))
-    text = F.array_join(F.transform("groups", lambda g: F.concat(F.array_join(g["a"], ","), F.lit("|"), F.array_join(g["b"], ","))), ";")
-    tokens = lambda side: F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + F.size(g[side]))
-    rows = aligned.select(
-        "doc_id",
-        F.monotonically_increasing_id().alias("row"),
-        tokens("a").alias("n_a"),
-        tokens("b").alias("n_b"),
-        F.size("groups").cast("long").alias("n_groups"),
-        F.when(F.size("groups") > 0, F.sha2(text, 256)).otherwise("").alias("groups_sha256"),
-        F.transform("groups", last).alias("links"),
-    )
-    rows = saved(rows, "links")
-    links = rows.select("row", F.explode("links").alias("link")).select("row", "link.*")
-    counts = saved(links.groupBy("a", "b").agg(F.count("*").alias("count")), "pair-counts")
+    columns = "n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>"
+    rows = saved(aligned_texts(docs, byte_level_path, piece_path, group_digests, columns).withColumn("row", F.monotonically_increasing_id()), "links")
+    links = rows.select("row", F.explode("links").alias("link"))
+    counts = saved(links.groupBy("link").agg(F.count("*").alias("count")), "pair-counts").withColumn("b", F.col("link").bitwiseAND(2**32 - 1))
     highest = counts.groupBy("b").agg(F.max("count").alias("highest"))
-    known = F.broadcast(counts.join(highest, "b").select("a", "b", "count", (F.col("count") == F.col("highest")).alias("best")))
-    sums = links.join(known, ["a", "b"]).groupBy("row").agg(F.count("*").alias("n_links"), F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum"))
+    known = F.broadcast(counts.join(highest, "b").select("link", "count", (F.col("count") == F.col("highest")).alias("best")))
+    sums = links.join(known, "link").groupBy("row").agg(F.count("*").alias("n_links"), F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum"))
     none = F.lit(0).cast("long")
     return rows.join(sums, "row", "left").select(
         "doc_id", "n_a", "n_b", "n_groups", *[F.coalesce(c, none).alias(c) for c in ("n_links", "n_best", "count_sum")], "groups_sha256"
@@ -164,4 +206,4 @@ def alignment_summary(aligned: DataFrame) -> DataFrame:
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer line up in every document."""
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
-    return alignment_summary(aligned_texts(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")))
+    return alignment_summary(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))

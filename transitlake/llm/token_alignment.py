@@ -10,6 +10,7 @@ cut into groups of tokens that spell the same bytes.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable
 from hashlib import sha256
 from typing import NamedTuple
@@ -21,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm.tables import saved
-from transitlake.llm.token_counts import _model, safe_parts
-from transitlake.llm.tokens import PieceEncoder, tokenizer_path
+from transitlake.llm.token_counts import SAFE_BORDER, _model
+from transitlake.llm.tokens import PIECE, PieceEncoder, tokenizer_path
 from transitlake.llm.words import text_slices
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+# Words whose ids a worker keeps, and the characters that such a word has at most.
+KEPT_WORDS, LONGEST_KEPT = 300_000, 40
 GROUPS = "groups array<struct<a:array<int>,b:array<int>>>"
 
 
@@ -37,7 +40,7 @@ def byte_characters() -> dict[str, int]:
 
 
 class ByteLevelTokens(PieceEncoder):
-    """Ids of a byte-level tokenizer for a space and a text, and each id's bytes; special tokens' strings are plain text."""
+    """Ids of a byte-level tokenizer for a space and a text; special tokens' strings are plain text."""
 
     _open: dict[str, ByteLevelTokens] = {}
 
@@ -45,21 +48,30 @@ class ByteLevelTokens(PieceEncoder):
         super().__init__(path)
         self.tokenizer.encode_special_tokens = True
         known, vocabulary = byte_characters(), self.tokenizer.get_vocab()
-        self.bytes = [b""] * (max(vocabulary.values()) + 1)
+        self.bytes, self.altered = [b""] * (max(vocabulary.values()) + 1), set()
         for token, number in vocabulary.items():
             self.bytes[number] = bytes(known[c] for c in token) if all(c in known for c in token) else token.encode()
 
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.frombuffer(ids, "<u4").astype(np.int32) for ids in self.encode([" " + t for t in texts])]
+    def __missing__(self, piece: str) -> bytes:
+        data = super().__missing__(piece)
+        if b"".join(self.bytes[i] for i in memoryview(data).cast("I")) != piece.encode():
+            self.altered.add(piece)
+        return data
+
+    def ids(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
+        """Each text's ids, and whether their bytes are those of the text."""
+        parts = [PIECE.findall(" " + t) for t in texts]
+        found = [np.frombuffer(b"".join(map(self.__getitem__, own)), np.int32) for own in parts]
+        return found, [self.altered.isdisjoint(own) for own in parts] if self.altered else [True] * len(parts)
 
 
 class PieceTokens:
-    """Ids of a sentencepiece model, which puts a space before each text itself, and each id's bytes."""
+    """Ids of a sentencepiece model, which puts a space before each text itself."""
 
     _open: dict[str, PieceTokens] = {}
 
     def __init__(self, path: str):
-        self.model = _model(path)
+        self.model, self.known, self.altered = _model(path), {}, set()
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
 
@@ -69,10 +81,23 @@ class PieceTokens:
             cls._open[path] = cls(path)
         return cls._open[path]
 
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [safe_parts(t) for t in texts]
-        encoded = iter(self.model.encode([p for own in parts for p in own], num_threads=1))
-        return [np.array([i for _ in own for i in next(encoded)], np.int32) for own in parts]
+    def ids(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
+        """Each text's ids, and whether their bytes are a space and the text.
+
+        No token reaches across a safe border, so each part between two of them is encoded once and its ids are kept.
+        """
+        parts = [SAFE_BORDER.split(t) for t in texts]
+        new = list({p for own in parts for p in own} - self.known.keys())
+        for part, ids in zip(new, self.model.encode(new, num_threads=1), strict=True):
+            self.known[part] = array("i", ids).tobytes()
+            if b"".join(map(self.bytes.__getitem__, ids)) != b" " + part.encode():
+                self.altered.add(part)
+        found = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in parts]
+        same = [self.altered.isdisjoint(own) for own in parts] if self.altered else [True] * len(parts)
+        for part in new if len(self.known) > KEPT_WORDS else (p for p in new if len(p) > LONGEST_KEPT):
+            del self.known[part]
+            self.altered.discard(part)
+        return found, same
 
 
 class Alignment(NamedTuple):
@@ -142,10 +167,9 @@ def aligned_texts(docs: DataFrame, byte_level_path: str, piece_path: str, descri
         lengths = [np.array([len(x) for x in side.bytes]) for side in (a, b)]
         for batch in text_slices(batches, "text", SLICE_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids_a, ids_b = a.ids(texts), b.ids(texts)
+            (ids_a, same_a), (ids_b, same_b) = a.ids(texts), b.ids(texts)
             for i, text in enumerate(texts):
-                whole = b" " + text.encode()
-                if not text or any(b"".join(map(side.bytes.__getitem__, ids[i].tolist())) != whole for side, ids in ((a, ids_a), (b, ids_b))):
+                if not (text and same_a[i] and same_b[i]):
                     ids_a[i], ids_b[i] = ids_a[i][:0], ids_b[i][:0]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *describe(align(ids_a, ids_b, *lengths))], ["doc_id", *names])
 

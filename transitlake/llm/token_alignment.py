@@ -12,7 +12,9 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable
+from functools import cache
 from hashlib import sha256
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm.tables import saved
-from transitlake.llm.token_counts import SAFE_BORDER, _model
+from transitlake.llm.token_counts import _model, safe_parts
 from transitlake.llm.tokens import PIECE, PieceEncoder, tokenizer_path
 from transitlake.llm.words import text_slices
 
 SLICE_BYTES = 1 << 19
-# Words whose ids a worker keeps, and the characters that such a word has at most.
-KEPT_WORDS, LONGEST_KEPT = 300_000, 40
 GROUPS = "groups array<struct<a:array<int>,b:array<int>>>"
 
 
@@ -71,7 +71,7 @@ class PieceTokens:
     _open: dict[str, PieceTokens] = {}
 
     def __init__(self, path: str):
-        self.model, self.known, self.altered = _model(path), {}, set()
+        self.model = _model(path)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
 
@@ -82,21 +82,13 @@ class PieceTokens:
         return cls._open[path]
 
     def ids(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
-        """Each text's ids, and whether their bytes are a space and the text.
-
-        No token reaches across a safe border, so each part between two of them is encoded once and its ids are kept.
-        """
-        parts = [SAFE_BORDER.split(t) for t in texts]
-        new = list({p for own in parts for p in own} - self.known.keys())
-        for part, ids in zip(new, self.model.encode(new, num_threads=1), strict=True):
-            self.known[part] = array("i", ids).tobytes()
-            if b"".join(map(self.bytes.__getitem__, ids)) != b" " + part.encode():
-                self.altered.add(part)
-        found = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in parts]
-        same = [self.altered.isdisjoint(own) for own in parts] if self.altered else [True] * len(parts)
-        for part in new if len(self.known) > KEPT_WORDS else (p for p in new if len(p) > LONGEST_KEPT):
-            del self.known[part]
-            self.altered.discard(part)
+        """Each text's ids, and whether their bytes are a space and the text."""
+        parts = [safe_parts(t) for t in texts]
+        encoded, found, same = iter(self.model.encode([p for own in parts for p in own], num_threads=1)), [], []
+        for text, own in zip(texts, parts, strict=True):
+            ids = array("i", chain.from_iterable(islice(encoded, len(own)))) if len(own) > 1 else array("i", next(encoded))
+            found.append(np.frombuffer(ids, np.int32))
+            same.append(b"".join(map(self.bytes.__getitem__, ids)) == b" " + text.encode())
         return found, same
 
 
@@ -186,24 +178,25 @@ def group_digests(found: Alignment) -> list[pa.Array]:
     written = np.empty(len(end_a) + len(end_b), np.int64)
     written[np.arange(len(end_a)) + before_a] = 3 * found.ids_a + end_a
     written[np.arange(len(end_b)) + before_b] = 3 * found.ids_b + 2 * end_b
-    ids, start, digests = written.tolist(), 0, []
-    for size in (found.sizes_a + found.sizes_b).tolist():
-        text = b"".join(map(_written_ids.__getitem__, ids[start : start + size]))
-        digests.append(sha256(text[:-1]).hexdigest() if size else "")
-        start += size
+    signs = _written_ids(int(written.max(initial=0)))[written].view(np.uint8)
+    # Shorter ids are padded with zero bytes, which go.
+    ends = np.cumsum(np.count_nonzero(signs.reshape(len(written), -1), axis=1))
+    text, last, digests = signs[signs != 0].tobytes(), np.cumsum(found.sizes_a + found.sizes_b), []
+    for first, size, end in zip(last - found.sizes_a - found.sizes_b, found.sizes_a + found.sizes_b, last, strict=True):
+        # Without the sign after the last group.
+        digests.append(sha256(text[ends[first - 1] if first else 0 : ends[end - 1] - 1]).hexdigest() if size else "")
     links = found.ids_a[found.ends_a - 1].astype(np.int64) << 32 | found.ids_b[found.ends_b - 1]
     return [*map(pa.array, (found.sizes_a, found.sizes_b, found.groups, digests)), _lists(links, np.cumsum(found.groups))]
 
 
-class _WrittenIds(dict):
-    """An id followed by a comma, or by the sign after the last one of a group's side: 3 * id + 0, 1 or 2."""
+@cache
+def _signs(bits: int) -> np.ndarray:
+    return np.array([b"%d%c" % (i // 3, b",|;"[i % 3]) for i in range(1 << bits)], "S")
 
-    def __missing__(self, key: int) -> bytes:
-        self[key] = b"%d" % (key // 3) + b",|;"[key % 3 : key % 3 + 1]
-        return self[key]
 
-
-_written_ids = _WrittenIds()
+def _written_ids(largest: int) -> np.ndarray:
+    """Each id followed by a comma, or by the sign after the last one of a group's side: at 3 * id + 0, 1 or 2."""
+    return _signs(largest.bit_length())
 
 
 def alignment_summary(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:

@@ -24,6 +24,8 @@ CASES = [
     ("feed_coverage_gaps", enrichment.FEED_COVERAGE_GAPS_SQL),
     ("feed_gap_runs", enrichment.FEED_GAP_RUNS_SQL),
     ("stale_feed_cells", enrichment.STALE_FEED_CELLS_SQL),
+    ("recover_unmatched_pings", enrichment.RECOVER_UNMATCHED_PINGS_SQL),
+    ("refresh_sensor_table", enrichment.REFRESH_SENSOR_TABLE_SQL),
 ]
 
 

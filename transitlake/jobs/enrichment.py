@@ -23,11 +23,15 @@ from transitlake.functions import (
 from transitlake.jobs import expected_sql as X
 from transitlake.jobs.common import landed_hours, pings
 from transitlake.operators import lookup, temporal
+from transitlake.operators.spatial import snap_to_stops
 from transitlake.plans import enrich as plan
-from transitlake.runtime import work_dir
+from transitlake.plans import refresh
+from transitlake.plans.recovery import recover_from_neighbours
+from transitlake.runtime import cut_lineage, work_dir
 from transitlake.schemas import CELL, PING_COLUMNS
 from transitlake.sources import read_input
 from transitlake.sources.feeds import land_air_hourly, land_weather_hourly
+from transitlake.sources.routes import read_routes
 from transitlake.tables.sensor import read_table, write_loads
 
 E = X.ENRICHMENT_CTES
@@ -170,6 +174,62 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 REJECT_SUMMARY_SQL = E + " SELECT source_file, outcome, count(*) AS rows FROM ping_outcomes GROUP BY ALL"
 
 
+def recover_unmatched_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pings without a reading in their own cell, with the best reading of a neighbouring cell."""
+    ranges = cut_lineage(plan.observation_ranges(_air(spark, data_dir), _weather(spark, data_dir)))
+    _, rejected = plan.split_failed(plan.classify_with(pings(spark, data_dir), ranges))
+    return recover_from_neighbours(rejected.where("reject_reason = 'no_reading'").select("stopId", "event_ts", *CELL), ranges)
+
+
+RECOVER_UNMATCHED_PINGS_SQL = E + (
+    " SELECT p.stopId, p.event_ts, p.lat_key, p.lon_key, o.lat_key AS air_lat_key, o.lon_key AS air_lon_key, "
+    f"o.datetime_utc AS air_utc, {', '.join(f'o.{m}' for m in X.AIR + X.WEATHER)} FROM ping_outcomes p JOIN observations o "
+    "ON abs(o.lat_key - p.lat_key) <= 1 AND abs(o.lon_key - p.lon_key) <= 1 "
+    "AND abs(epoch_us(p.event_ts) - epoch_us(o.datetime_utc)) <= 3600000000 WHERE p.outcome = 'no_reading' "
+    "QUALIFY row_number() OVER (PARTITION BY p.ping_row ORDER BY abs(o.lat_key - p.lat_key) + abs(o.lon_key - p.lon_key), "
+    "abs(epoch_us(p.event_ts) - epoch_us(o.datetime_utc)), o.datetime_utc, o.lat_key, o.lon_key) = 1"
+)
+
+
+def snap_pings_to_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered ping with the nearest timetabled stop of its route, and how far away it is."""
+    stops = read_routes(read_input(spark, data_dir, "route_files"))
+    return snap_to_stops(pings(spark, data_dir), stops).select("stopId", "route_id", "seq", "stop_name", "distance_m")
+
+
+SNAP_PINGS_TO_STOPS_SQL = (
+    "WITH " + X.PING_EVENTS_CTE + ", " + X.ROUTE_CTES
+    + ", near AS (SELECT p.ping_row, s.seq, s.stopName, 2 * 6371000 * asin(sqrt("
+    "pow(sin(radians(s.stopLat - p.stopLat) / 2), 2) + cos(radians(p.stopLat)) * cos(radians(s.stopLat)) "
+    "* pow(sin(radians(s.stopLon - p.stopLon) / 2), 2))) AS distance_m FROM ping_events p JOIN route_stops s "
+    "ON s.route_id = p.route_id AND s.stopLat IS NOT NULL AND s.stopLon IS NOT NULL AND p.stopLat IS NOT NULL "
+    "AND p.stopLon IS NOT NULL QUALIFY row_number() OVER (PARTITION BY p.ping_row ORDER BY distance_m, s.seq) = 1) "
+    "SELECT p.stopId, p.route_id, n.seq, n.stopName AS stop_name, n.distance_m FROM ping_events p LEFT JOIN near n USING (ping_row)"
+)
+
+REFRESHED_FROM = datetime(2025, 10, 20, tzinfo=timezone.utc)
+
+
+def refresh_sensor_table(spark: SparkSession, data_dir: str, as_of: datetime = REFRESHED_FROM) -> DataFrame:
+    """Build the table from the responses known at as_of, bring it up to date with all of them, and report the change per file."""
+    known = lambda feed: read_input(spark, data_dir, f"{feed}_responses").where(F.col("fetched_at") <= F.lit(as_of))
+    path, rows = work_dir(spark, "bus_sensor"), pings(spark, data_dir)
+    refresh.build_table(rows, cut_lineage(plan.observation_ranges(land_air_hourly(known("air")), land_weather_hourly(known("weather")))), path)
+    return refresh.refresh_table(rows, cut_lineage(plan.observation_ranges(_air(spark, data_dir), _weather(spark, data_dir))), path)
+
+
+_KNOWN = "(SELECT * FROM {}_responses WHERE fetched_at <= TIMESTAMPTZ '2025-10-20 00:00:00+00')"
+_E_BEFORE = E.replace("FROM air_responses", "FROM " + _KNOWN.format("air")).replace("FROM weather_responses", "FROM " + _KNOWN.format("weather"))
+REFRESH_SENSOR_TABLE_SQL = (
+    f"WITH was AS ({_E_BEFORE} SELECT * FROM ping_outcomes), now AS ({E} SELECT * FROM ping_outcomes), "
+    "kinds AS (SELECT n.source_file, w.outcome <> 'kept' AS added, "
+    + " OR ".join(f"n.{m} IS DISTINCT FROM w.{m}" for m in X.AIR + X.WEATHER)
+    + " AS differs FROM now n JOIN was w USING (ping_row) WHERE n.outcome = 'kept') "
+    "SELECT source_file, count(*) FILTER (added) AS added, count(*) FILTER (NOT added AND differs) AS revised, "
+    "count(*) FILTER (NOT added AND NOT differs) AS unchanged FROM kinds GROUP BY ALL HAVING bool_or(added OR differs)"
+)
+
+
 def _timed_cell_pings(spark, data_dir):
     located = plan.with_event_cell(pings(spark, data_dir))
     return located.where(F.col("event_ts").isNotNull() & F.col("lat_key").isNotNull() & F.col("lon_key").isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from transitlake.jobs import expected_sql as X
 from transitlake.jobs.enrichment import build_sensor_table
-from transitlake.runtime import work_dir
+from transitlake.runtime import cut_lineage, work_dir
 from transitlake.schemas import MEASURES, SENSOR_COLUMNS
 from transitlake.tables import publish, sensor
 
@@ -79,6 +79,20 @@ COLUMN_PROFILE_SQL = E + (
 )
 
 
+def audit_sensor_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written table's version, files and history by load, after load 0 was written once more."""
+    path, _ = build_sensor_table(spark, data_dir)
+    # The rows are taken out of the table before their load is replaced.
+    sensor.append_load(cut_lineage(sensor.read_table(spark, path).where("load_id = 0")), path)
+    return sensor.table_loads(spark, path)
+
+
+# The part of the audit that does not depend on the storage.
+AUDITED_LOADS_SQL = E + (
+    " SELECT load_id, (SELECT max(load_id) FROM sensor_rows) AS version, count(*) AS records FROM sensor_rows GROUP BY load_id"
+)
+
+
 def export_table(spark: SparkSession, data_dir: str, file_format: str = "csv") -> DataFrame:
     """Publish the table as CSV under a storage folder and read the folder back."""
     path, _ = build_sensor_table(spark, data_dir)

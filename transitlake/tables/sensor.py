@@ -97,6 +97,25 @@ def read_as_of(spark: SparkSession, path: str, load_id: int, schema: T.StructTyp
     return read_table(spark, path, schema).where(F.col(LOAD) <= F.lit(load_id))
 
 
+def table_loads(spark: SparkSession, path: str) -> DataFrame:
+    """The table's own state, one row per load: its rows, the data files that hold it now, their size and newest time.
+
+    version is the table's current version, the greatest load_id. Files that a
+    repeated load has replaced are gone. Only file metadata is read, no column.
+    """
+    rows = read_table(spark, path).select(LOAD, "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = rows.groupBy(LOAD, "file_path", "file_size", "file_modification_time").agg(F.count("*").alias("records"))
+    loads = files.groupBy(LOAD).agg(
+        F.sum("records").alias("records"),
+        F.sort_array(F.collect_list("file_path")).alias("files"),
+        F.sum("file_size").alias("bytes"),
+        F.max("file_modification_time").alias("written_at"),
+    )
+    version = loads.agg(F.max(LOAD).alias("version"))
+    # One row, whatever the table's size.
+    return loads.join(F.broadcast(version)).select(LOAD, "version", "records", "files", "bytes", "written_at")
+
+
 def project_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Only the named columns; on a Parquet scan no other column is read."""
     return df.select(*columns)

@@ -15,6 +15,7 @@ TABLES = [
     "air_responses",
     "weather_responses",
     "probes",
+    "probe_arrivals",
     "place_responses",
     "commit_log",
 ]

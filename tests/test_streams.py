@@ -8,6 +8,8 @@ from transitlake.jobs import streams
 CASES = [
     ("stream_positions", streams.STREAM_POSITIONS_SQL),
     ("stream_positions_jsonl", streams.STREAM_POSITIONS_JSONL_SQL),
+    ("late_probe_positions", streams.LATE_PROBE_POSITIONS_SQL),
+    ("stream_enriched_positions", streams.STREAM_ENRICHED_POSITIONS_SQL),
 ]
 
 

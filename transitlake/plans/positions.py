@@ -10,6 +10,8 @@ which match at most once and so need no per-probe state.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,18 +67,23 @@ def positions_at(probes: DataFrame, route_files: DataFrame, places: DataFrame) -
     return _name_and_shape(trajectory.locate(best), places).select(*POSITION_COLUMNS)
 
 
-def positions_streaming(probes: DataFrame, route_files: DataFrame, places: DataFrame) -> DataFrame:
-    """Positions of probes on routes whose times never decrease, with no aggregation.
-
-    Half-open segment ranges match each probe at most once, so this plan is a
-    chain of stream-static joins and works on a streaming probe source.
-    """
+def static_segments(route_files: DataFrame) -> DataFrame:
+    """The segments that positions_streaming matches, of routes whose times never decrease."""
     segs = forward_segments(segments(route_files))
     # A segment's start is inside it unless an earlier segment of the route ends there.
     prev_t1 = F.lag("t1_us").over(Window.partitionBy("route_id").orderBy("seg"))
-    segs = segs.withColumn("closed_lo", prev_t1.isNull())
+    return segs.withColumn("closed_lo", prev_t1.isNull())
+
+
+def positions_streaming(probes: DataFrame, segs: DataFrame, places: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Positions of probes on static_segments, with no aggregation; `keep` names further columns of probes to return.
+
+    Half-open segment ranges match each probe at most once, so this plan is a
+    chain of stream-static joins and works on a streaming probe source. Pass
+    segments and place names that are written out: every micro-batch reads them.
+    """
     matched = trajectory.segment_candidates(trajectory.probe_elapsed(probes), segs, closed_first_only=True)
-    return _name_and_shape(trajectory.locate(matched), places).select(*POSITION_COLUMNS)
+    return _name_and_shape(trajectory.locate(matched), places).select(*POSITION_COLUMNS, *keep)
 
 
 def to_ping_records(positions: DataFrame) -> DataFrame:

@@ -124,3 +124,6 @@ PROBE_SCHEMA = T.StructType(
         T.StructField("ts", T.TimestampType()),
     ]
 )
+
+# A probe that reports when it reached the service.
+ARRIVAL_SCHEMA = T.StructType([*PROBE_SCHEMA.fields, T.StructField("arrived_at", T.TimestampType())])

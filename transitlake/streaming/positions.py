@@ -9,10 +9,15 @@ half-open segment ranges match each probe at most once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from transitlake.plans.positions import positions_streaming, to_ping_records
-from transitlake.schemas import PROBE_SCHEMA
+from transitlake.functions import cell_key
+from transitlake.operators.temporal import match_nearest
+from transitlake.plans.enrich import DEFAULT_TOLERANCE_S, observation_ranges
+from transitlake.plans.positions import positions_streaming, static_segments, to_ping_records
+from transitlake.runtime import cut_lineage
+from transitlake.schemas import CELL, MEASURES, PROBE_SCHEMA
 
 TICK = "30 seconds"
 
@@ -28,8 +33,11 @@ def read_probe_stream(spark: SparkSession, folder: str, file_pattern: str = "*.p
 
 
 def stream_positions(probes: DataFrame, route_files: DataFrame, places: DataFrame) -> DataFrame:
-    """Named positions of streaming probes (same columns as the batch positions)."""
-    return positions_streaming(probes, route_files, places)
+    """Named positions of streaming probes (same columns as the batch positions).
+
+    Timetables and place names are worked out once, before the stream starts.
+    """
+    return positions_streaming(probes, cut_lineage(static_segments(route_files)), cut_lineage(places))
 
 
 def start_positions(positions: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -56,3 +64,18 @@ def stream_to_jsonl(positions: DataFrame, path: str, checkpoint: str, interval:
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start(path)
+
+
+ENRICHED_POSITION_COLUMNS = ["probe_id", "route_id", "ts", "stopLat", "stopLon", "place_name"]
+
+
+def enrich_positions(positions: DataFrame, air_hours: DataFrame, weather_hours: DataFrame, tolerance_s: float = DEFAULT_TOLERANCE_S) -> DataFrame:
+    """Streaming positions with the air hour of their cell nearest to ts and that hour's weather; others are left out.
+
+    The hours are turned into ranges once, before the stream starts; each position
+    then falls in one range at most, so nothing has to be kept between batches.
+    """
+    ranges = cut_lineage(observation_ranges(air_hours, weather_hours, tolerance_s))
+    located = positions.withColumns({"lat_key": cell_key("stopLat"), "lon_key": cell_key("stopLon")})
+    found = match_nearest(located, ranges, CELL, "ts", tolerance_s, how="inner", match="obs", broadcast_rows=None)
+    return found.select(*ENRICHED_POSITION_COLUMNS, *[F.col("obs")[m].alias(m) for m in MEASURES])

@@ -25,6 +25,7 @@ CASES = [
     ("feed_gap_runs", enrichment.FEED_GAP_RUNS_SQL),
     ("stale_feed_cells", enrichment.STALE_FEED_CELLS_SQL),
     ("recover_unmatched_pings", enrichment.RECOVER_UNMATCHED_PINGS_SQL),
+    ("route_exposure_by_hour", enrichment.ROUTE_EXPOSURE_BY_HOUR_SQL),
     ("refresh_sensor_table", enrichment.REFRESH_SENSOR_TABLE_SQL),
 ]
 

@@ -37,7 +37,7 @@ def _plain(rows, cols):
 def delivery(spark, sf0001):
     """Four ping files of the small tables: the second keeps no row, the first gets a repeated row."""
     pings = read_input(spark, sf0001, "pings").where(F.col("source_file").endswith(".csv"))
-    classified = classify_pings(pings, landed_hours(spark, sf0001, "air"), landed_hours(spark, sf0001, "weather"))
+    classified = classify_pings(pings, landed_hours(spark, sf0001, "air"), landed_hours(spark, sf0001, "weather"), f"{tempfile.mkdtemp()}/outcomes")
     per_file = classified.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("reject_reason").isNull()).alias("kept")
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from transitlake.functions.text import place_name
+from transitlake.functions.text import parse_tags, place_name
 from transitlake.operators import temporal
 from transitlake.plans.positions import forward_segments
 from transitlake.sources.routes import parsed_stops
@@ -10,16 +10,26 @@ from transitlake.sources.routes import parsed_stops
 
 def test_place_name_needs_one_object_with_a_string(spark):
     """Made-up replies, some deliberately malformed."""
-    bodies = ['{"display_name": "a"}', '\n {"display_name": "a"} ', '{"display_name": 5}', '{"display_name":"a"} x', '{"display_name": null}', "[1]", None]
+    bodies = ['{"display_name": "a"}', '\n {"display_name": "a"} ', '{"display_name": 5}', '{"display_name":"a"} x', '{"display_name": null}', "[1]", None, '{"display_name":"a"}{}', '{"display_name":"a"},{}', '{"display_name":"a"}],[']
     rows = spark.createDataFrame(list(enumerate(bodies)), "id int, body string").select("id", place_name(F.lit(200), F.col("body")).alias("name")).collect()
-    assert [r.name for r in sorted(rows)] == ["a", "a"] + ["Unknown location"] * 5
+    assert [r.name for r in sorted(rows)] == ["a", "a"] + ["Unknown location"] * 8
 
 
 def test_route_body_is_one_array(spark):
     """Made-up bodies, some deliberately malformed."""
-    bodies = ['[{"stopName": "a"}]', '\n[{"stopName": "a"}]\n', '[{"stopName": "a"}] xx', '{"stopName": "a"}']
+    bodies = ['[{"stopName": "a"}]', '\n[{"stopName": "a"}]\n', '[{"stopName": "a"}] xx', '{"stopName": "a"}', '[{"stopName": "a"}] []', '[{"stopName": "a"}] x]']
     rows = spark.createDataFrame(list(enumerate(bodies)), "id int, body string").select("id", parsed_stops("body").isNotNull().alias("ok")).collect()
-    assert [r.ok for r in sorted(rows)] == [True, True, False, False]
+    assert [r.ok for r in sorted(rows)] == [True, True, False, False, False, False]
+
+
+def test_tags_are_one_object_with_a_string(spark):
+    """Made-up tags in both forms, some deliberately malformed."""
+    tags = {
+        "{'name': 'a'}": "a", '{"name": "a"}': "a", """{'name': "it's"}""": "it's", r"{'name': 'it\'s'}": "it's", r"{'name': 'a\xa0b'}": "a\u00a0b", '{"name": "\\u00e9", "x": 1}': "\u00e9",
+        "{'name': 'a'} x": None, '{"name": 5}': None, "{'name': 5}": None, "{'name': None}": None, '{"name": "a"}{}': None, "a": None, "": None, "['name']": None,
+    }
+    rows = spark.createDataFrame(list(enumerate(tags)), "id int, tags string").select("id", parse_tags("tags").alias("name")).collect()
+    assert [r.name for r in sorted(rows)] == list(tags.values())
 
 
 def test_rows_without_a_time_match_no_reading(spark):

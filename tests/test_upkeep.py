@@ -109,3 +109,11 @@ def test_neighbours_are_ranked_at_every_level(spark):
     ranges = nearest_ranges(obs, CELL, "datetime_utc", MEASURES, tolerance_s=3600)
     got = recover_from_neighbours(spark.createDataFrame(pings, "stopId string, event_ts timestamp, lat_key long, lon_key long"), ranges).collect()
     assert {r.stopId: (r.air_lat_key, r.air_lon_key, int(r.carbon_monoxide)) for r in got} == want and len(got) == 2 * len(want)
+
+
+def test_rejected_pings_lie_beside_the_loads(spark, odd):
+    path, rejected = enrichment.build_sensor_table(spark, odd)
+    assert_same_rows(rejected, enrichment.SPLIT_FAILED_SQL, odd)
+    left = spark.read.parquet(f"{path}/_outcomes/rejected=true").count()
+    assert left == rejected.count() > 0
+    assert left + spark.read.parquet(path).count() == enrichment.read_pings(spark, odd).count()

@@ -11,9 +11,29 @@ UNKNOWN_LOCATION = "Unknown location"
 
 # A Python \xNN escape not itself preceded by an escaping backslash.
 _PY_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
+# Python-dict text with nothing but a name, in either kind of quotes.
+_PY_NAME = r"""(?s)^\s*\{\s*'name'\s*:\s*(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")\s*\}\s*$"""
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
+def json_value(text) -> Column:
+    """The one JSON value that a text consists of, as a variant; null for anything else.
+
+    The parser alone would leave out what follows a value. Put into a list, the text
+    must be one element, and put into an object it must be a value.
+    """
+    t = _col(text)
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    return F.when((F.size(listed) == 1) & held.isNotNull(), listed[0])
+
+
+def json_text(value: Column, path: str) -> Column:
+    """The string at a path of a variant; null if something else is there."""
+    kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    return F.when(kind == "STRING", F.try_variant_get(value, path, "string"))
+
+
 def parse_tags(text) -> Column:
     """The name out of tags text written as JSON or as Python-dict text.
 
@@ -29,7 +49,7 @@ def parse_tags(text) -> Column:
         "name string",
         {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true", "mode": "PERMISSIVE"},
     )
-    return parsed.getField("name")
+    return F.when(t.rlike(_PY_NAME), parsed.getField("name")).otherwise(json_text(json_value(t), "$.name"))
 
 
 def format_tags(name) -> Column:
@@ -44,12 +64,7 @@ def reply_display_name(status, body) -> Column:
     A reply succeeds when its status is 200 and its body is a JSON object
     whose display_name is a string. JSON escapes are decoded.
     """
-    b = _col(body)
-    parsed = F.from_json(b, "display_name string", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
-    # The parser alone would accept text after the object, and write a number as text.
-    is_object = b.rlike(r"(?s)^\s*\{.*\}\s*$")
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(b), "$.display_name", "variant"))
-    return F.when((_col(status) == 200) & is_object & (kind == "STRING"), parsed.getField("display_name"))
+    return F.when(_col(status) == 200, json_text(json_value(body), "$.display_name"))
 
 
 def place_name(status, body, default: str = UNKNOWN_LOCATION) -> Column:

@@ -16,6 +16,7 @@ from transitlake.functions import (
     coordinate_key as key_expr,
     format_tags as format_tags_expr,
     local_date,
+    local_hour,
     parse_event_time as parse_expr,
     parse_tags as parse_tags_expr,
     request_window as window_expr,
@@ -47,11 +48,13 @@ def _weather(spark, data_dir):
 
 
 def build_sensor_table(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
-    """Enrich every delivered ping, write one load per file, return (table path, rejects)."""
-    rows, rejected = plan.enrich_pings(
-        pings(spark, data_dir), landed_hours(spark, data_dir, "air"), landed_hours(spark, data_dir, "weather")
-    )
+    """Enrich every delivered ping, write one load per file, return (table path, rejects).
+
+    The rejected pings stay beside the loads, in _outcomes/rejected=true, with their reasons.
+    """
     path = work_dir(spark, "bus_sensor")
+    air, weather = (landed_hours(spark, data_dir, feed) for feed in ("air", "weather"))
+    rows, rejected = plan.enrich_pings(pings(spark, data_dir), air, weather, f"{path}/_outcomes")
     write_loads(rows, path)
     return path, rejected
 
@@ -174,6 +177,21 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 REJECT_SUMMARY_SQL = E + " SELECT source_file, outcome, count(*) AS rows FROM ping_outcomes GROUP BY ALL"
 
 
+def route_exposure_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and greatest carbon monoxide and nitrogen dioxide per route and local hour of day, over the enriched pings."""
+    kept, _ = plan.split_failed(_classified(spark, data_dir))
+    values = [(name, F.col("obs")[measure]) for name, measure in (("co", "carbon_monoxide"), ("no2", "nitrogen_dioxide"))]
+    stats = [f(value).alias(f"{name}_{kind}") for name, value in values for kind, f in (("mean", F.avg), ("max", F.max))]
+    return kept.groupBy("route_id", local_hour("event_ts").alias("hour_local")).agg(F.count("*").alias("pings"), *stats)
+
+
+ROUTE_EXPOSURE_BY_HOUR_SQL = E + (
+    " SELECT route_id, CAST(hour(make_timestamp(epoch_us(event_ts) + 25200000000)) AS INTEGER) AS hour_local, count(*) AS pings, "
+    "avg(carbon_monoxide) AS co_mean, max(carbon_monoxide) AS co_max, avg(nitrogen_dioxide) AS no2_mean, "
+    "max(nitrogen_dioxide) AS no2_max FROM ping_outcomes WHERE outcome = 'kept' GROUP BY ALL"
+)
+
+
 def recover_unmatched_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pings without a reading in their own cell, with the best reading of a neighbouring cell."""
     ranges = cut_lineage(plan.observation_ranges(_air(spark, data_dir), _weather(spark, data_dir)))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from transitlake.functions import cell_key, local_date, local_hour, parse_event_time
 from transitlake.jobs import expected_sql as X
 from transitlake.jobs.enrichment import build_sensor_table
+from transitlake.operators.temporal import series_blocks
+from transitlake.schemas import CELL
 from transitlake.tables.sensor import read_table
 
 VIEW = "sensor_readings"
@@ -57,14 +59,16 @@ SELECT day, rank, stop_name, co_max FROM (
 ) WHERE rank <= 3
 """
 
+BLOCKS = "cell_reading_blocks"
+# A busy cell's readings lie in many blocks; each begins with a copy of the four rows before it.
 READING_CHANGE = f"""
-SELECT stopId, event_ts, lat_key, lon_key, carbon_monoxide,
-       carbon_monoxide - lag(carbon_monoxide) OVER (
-         PARTITION BY lat_key, lon_key ORDER BY event_ts, stopId, carbon_monoxide NULLS FIRST) AS co_change,
-       max(carbon_monoxide) OVER (
-         PARTITION BY lat_key, lon_key ORDER BY event_ts, stopId, carbon_monoxide NULLS FIRST
-         ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS co_moving_max
-FROM {VIEW}
+SELECT stopId, event_ts, lat_key, lon_key, carbon_monoxide, co_change, co_moving_max FROM (
+  SELECT *, carbon_monoxide - lag(carbon_monoxide) OVER w AS co_change,
+         max(carbon_monoxide) OVER (
+           PARTITION BY lat_key, lon_key, block ORDER BY place ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS co_moving_max
+  FROM {BLOCKS}
+  WINDOW w AS (PARTITION BY lat_key, lon_key, block ORDER BY place)
+) WHERE NOT lead
 """
 
 STOP_OVERLAP = f"""
@@ -119,7 +123,9 @@ def sql_worst_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_reading_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell in time order: change in carbon monoxide and a five-reading moving maximum."""
-    return _report(spark, data_dir, READING_CHANGE)
+    readings = spark.table(readings_view(spark, data_dir)).select("stopId", "event_ts", *CELL, "carbon_monoxide")
+    series_blocks(readings, CELL, ["event_ts", "stopId", "carbon_monoxide"], before=4).createOrReplaceTempView(BLOCKS)
+    return spark.sql(READING_CHANGE)
 
 
 def sql_stop_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,15 +11,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from transitlake.functions.geo import coordinate_key
 from transitlake.functions.text import UNKNOWN_LOCATION, reply_display_name
-from transitlake.runtime import sized_broadcast
+from transitlake.runtime import sized_broadcast, work_dir
 
 KEY = ["lat_key", "lon_key"]
+NAMES = "lat_key long, lon_key long, name string"
 
 
 def refresh_place_names(replies: DataFrame) -> DataFrame:
@@ -109,3 +111,31 @@ def lookup_partitions(
                 yield pd.concat(rows, ignore_index=True)
 
     return keys.repartition(parallelism).mapInPandas(call, out_schema)
+
+
+def stored_names(spark: SparkSession, answers: str) -> DataFrame:
+    """The names that resume_lookups has stored in a folder; none before its first success."""
+    try:
+        return spark.read.schema(NAMES).parquet(answers)
+    except AnalysisException:
+        return spark.createDataFrame([], NAMES)
+
+
+def resume_lookups(keys: DataFrame, answers: str, fetch: Callable[[pd.DataFrame], pd.DataFrame], parallelism: int = 8) -> DataFrame:
+    """Names keys (lat_key, lon_key, ...) with an external lookup, asking only for those that no earlier run could name.
+
+    fetch takes a batch of keys, with any further columns, and returns a `name` for
+    each; null, or an exception for a key, means that the call failed. Names are
+    added to the table in the folder `answers` for good, failures are not, so the
+    next run asks for them again. Returns one row per call: the key and its name,
+    null if it failed. The calls are written down before anything else uses them,
+    since a step that is run again must not call the service again.
+    """
+    spark = keys.sparkSession
+    missing = missing_keys(keys.dropDuplicates(KEY), stored_names(spark, answers))
+    called = work_dir(spark, "lookup_calls")
+    schema = T.StructType([T.StructField("name", T.StringType())])
+    lookup_partitions(missing, fetch, schema, parallelism).select(*KEY, "name").write.parquet(called)
+    calls = spark.read.schema(NAMES).parquet(called)
+    calls.where("name IS NOT NULL").write.mode("append").parquet(answers)
+    return calls

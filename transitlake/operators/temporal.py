@@ -273,7 +273,25 @@ def closest_per_key(candidates: DataFrame, key: Sequence[str], gap: str, order:
     return candidates.groupBy(*key).agg(best).select(*key, *[F.col("_b")[c].alias(c) for c in keep])
 
 
-def order_series(obs: DataFrame, by: Sequence[str], on: str, name: str = "rn") -> DataFrame:
+def series_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str], before: int, block_rows: int = 100_000) -> DataFrame:
+    """Cuts each key's series into blocks, so that windows over few rows need not hold a whole key in one task.
+
+    Adds place (the row's number in its series), block, and lead: the last `before`
+    rows of a block are in the next block as well, there with lead true. A window over
+    (by, block) in order of place that looks back at most `before` rows is then
+    right for every row with lead false; rows with lead true are to be left out after it.
+    Nulls come first in the order.
+    """
+    if before > block_rows:
+        raise ValueError("a block must hold all rows that a window looks back at")
+    numbered = order_series(rows.withColumn("_order", F.struct(*order)), by, "_order", "place", "long").drop("_order")
+    block, left = F.floor((F.col("place") - 1) / block_rows), F.pmod(-F.col("place"), F.lit(block_rows))
+    own = F.struct(block.alias("block"), F.lit(False).alias("lead"))
+    places = F.when(left < before, F.array(own, F.struct((block + 1).alias("block"), F.lit(True).alias("lead")))).otherwise(F.array(own))
+    return numbered.withColumn("_in", F.explode(places)).select("*", "_in.block", "_in.lead").drop("_in")
+
+
+def order_series(obs: DataFrame, by: Sequence[str], on: str, name: str = "rn", kind: str = "int") -> DataFrame:
     """Number each key's rows 1, 2, ... in ascending time order.
 
     A key may hold a large share of the rows, so no key is numbered in one
@@ -294,7 +312,7 @@ def order_series(obs: DataFrame, by: Sequence[str], on: str, name: str = "rn") -
     )
     offsets = sized_broadcast(offsets)
     cond = [local["_p"] == offsets["_o_p"]] + [local[b].eqNullSafe(offsets[f"_o_{b}"]) for b in by]
-    out = local.join(offsets, cond).withColumn(name, (F.col("_off") + F.col("_i")).cast("int"))
+    out = local.join(offsets, cond).withColumn(name, (F.col("_off") + F.col("_i")).cast(kind))
     return out.drop("_p", "_i", "_off", "_o_p", *[f"_o_{b}" for b in by])
 
 

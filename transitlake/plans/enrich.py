@@ -144,15 +144,26 @@ def assign_file_loads(rows: DataFrame) -> DataFrame:
     return rows.join(ranks, "source_file").drop("source_file")
 
 
+def written_outcomes(classified: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Writes all rows of classify_pings in one pass, kept and rejected ones apart, and returns (kept, rejected) read back.
+
+    They lie in the folders rejected=false and rejected=true.
+    """
+    rows = classified.select(*PING_COLUMNS, "obs", "reject_reason", F.col("reject_reason").isNotNull().alias("rejected"))
+    rows.write.partitionBy("rejected").parquet(folder)
+    outcomes = classified.sparkSession.read.schema(rows.schema).parquet(folder)
+    return outcomes.where("NOT rejected"), outcomes.where("rejected")
+
+
 def enrich_pings(
     pings: DataFrame,
     air_hours: DataFrame,
     weather_hours: DataFrame,
+    folder: str,
     tolerance_s: float | None = DEFAULT_TOLERANCE_S,
 ) -> tuple[DataFrame, DataFrame]:
-    """(table rows with load_id, rejected pings with reject_reason)."""
-    classified = classify_pings(pings, air_hours, weather_hours, tolerance_s)
-    kept, rejected = split_failed(classified)
+    """(table rows with load_id, rejected pings with reject_reason); both are in `folder` afterwards, see written_outcomes."""
+    kept, rejected = written_outcomes(classify_pings(pings, air_hours, weather_hours, tolerance_s), folder)
     rows = assign_file_loads(sensor_rows(kept))
     return rows, rejected.select(*PING_COLUMNS, "reject_reason")
 

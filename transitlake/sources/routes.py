@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from transitlake.functions.text import json_value
 from transitlake.functions.time import parse_event_time
 from transitlake.schemas import ROUTE_STOP_SCHEMA
 
@@ -31,8 +32,8 @@ def parsed_stops(body) -> F.Column:
     """The stop array of a route body, or null unless it is a JSON array of objects."""
     b = F.col(body) if isinstance(body, str) else body
     arr = F.from_json(b, _STOPS, {"mode": "PERMISSIVE"})
-    # The parser alone would accept text after the array.
-    is_array = b.rlike(r"(?s)^\s*\[.*\]\s*$")
+    # The parser alone would accept a single object, or text after the array.
+    is_array = b.rlike(r"^\s*\[") & json_value(b).isNotNull()
     return F.when(is_array & F.forall(arr, lambda s: s.isNotNull()), arr)
 
 

@@ -11,16 +11,18 @@ from transitlake.llm.decontamination import contaminated_documents, without_benc
 from transitlake.llm.licences import NOTICES, find_licences, licensed_documents
 
 
-def runs(text):
+def runs(text, length=5):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return [tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))] if words else []
+    return [tuple(words[i : i + length]) for i in range(len(words) - length + 1)]
 
 
 def expected(docs, items, least=0.8):
     """Pairs whose containment reaches the limit in some run of words at most twice as long as the item."""
     found, sets = set(), {i: (set(runs(t)), len(runs(t))) for i, t in items}
+    short = {i: (n, runs(t, n)) for i, t in items for n in range(1, 5) if len(runs(t, n)) == 1}
     for doc, text in docs:
         own = runs(text)
+        found |= {(doc, i) for i, (n, run) in short.items() if run[0] in runs(text, n)}
         for item, (wanted, length) in sets.items():
             hits = [k for k, s in enumerate(own) if s in wanted]
             if any(len(set(own[k : k + length]) & wanted) >= least * len(wanted) > 0 for k in hits):

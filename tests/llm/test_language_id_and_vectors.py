@@ -112,3 +112,11 @@ def test_index_finds_every_code_within_the_radius():
     queries = codes[:40] ^ np.uint16(5)
     for radius in (3, 8, 20, 40):
         assert (nv.MultiIndex(codes).within(queries, radius) == (nv.distances(queries, codes) <= radius)).all()
+
+
+def test_without_labels_no_text_has_a_language(spark):
+    """Neither no labelled texts nor columns that are named like the result are an error."""
+    records = spark.createDataFrame([("the house", None, None, None, "x", 3)], "text string, declared string, suffix string, host string, language string, probability int")
+    assert [(r.language, r.probability) for r in identify_languages(records, fit_model(spark.createDataFrame([("a", None)], "text string, lang string"))).collect()] == [(None, None)]
+    model = fit_model(spark.createDataFrame([("the house and the dog", "en")] * 3, "text string, lang string"))
+    assert [r.language for r in identify_languages(records, model).collect()] == ["en"]

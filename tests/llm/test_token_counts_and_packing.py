@@ -55,6 +55,8 @@ def test_token_counts_keep_other_columns(spark):
     model = SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model"))
     got = with_token_counts(docs, tokenizer_path("piece_bpe_32k.model")).collect()
     assert [r.n_tokens for r in got] == [len(model.encode(t or "")) for t in ODD_TEXTS]
+    nothing = docs.selectExpr("CAST(NULL AS string) AS text")
+    assert {r.n_tokens for r in with_token_counts(nothing, tokenizer_path("piece_bpe_32k.model")).collect()} == {0}
     assert with_token_counts(docs.limit(0), "unused").count() == 0
 
 

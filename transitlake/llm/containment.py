@@ -41,6 +41,32 @@ def shingles(text: Column) -> Column:
     return F.transform(F.array(word_list(text)), runs)[0]
 
 
+def word_runs(text: Column, length: int) -> Column:
+    """All runs of so many words, as lists; null for a shorter text."""
+
+    def runs(w: Column) -> Column:
+        return F.when(F.size(w) >= length, F.transform(F.sequence(F.lit(0), F.size(w) - length), lambda i: F.slice(w, i + 1, length)))
+
+    return F.transform(F.array(word_list(text)), runs)[0]
+
+
+def find_short_items(keyed: DataFrame, items: DataFrame) -> DataFrame:
+    """Items of fewer than SHINGLE_WORDS words in keyed texts, by the runs of just as many words; the first place counts."""
+    words = items.select("item_id", word_list(F.col("text")).alias("words")).where(F.size("words").between(1, SHINGLE_WORDS - 1))
+    short = saved(words.select("item_id", F.size("words").alias("length"), F.xxhash64("words").alias("run"), F.col("words").alias("item_words")), "short-items")
+    # At most four lengths; without short items the texts are not looked at.
+    lengths = sorted(r.length for r in short.select("length").distinct().collect())
+    found = None
+    for n in lengths:
+        placed = keyed.select("doc_id", "version", F.posexplode(word_runs(F.col("text"), n)).alias("first_word", "own"))
+        own = placed.withColumn("run", F.xxhash64("own")).join(short.where(F.col("length") == n), "run").where("own = item_words")
+        own = own.select("doc_id", "version", "item_id", "first_word")
+        found = own if found is None else found.union(own)
+    if found is None:
+        return keyed.select("doc_id", "version", F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id"), F.lit(1.0).alias("containment"), F.lit(0).alias("first_word")).limit(0)
+    return found.groupBy("doc_id", "version", "item_id").agg(F.min("first_word").alias("first_word")).select("doc_id", "version", "item_id", F.lit(1.0).alias("containment"), "first_word")
+
+
 def first_shingle(among: Column, band: int) -> Column:
     """The shingle that comes first in the band's order of all shingles."""
     return F.array_min(F.transform(among, lambda h: F.struct(F.xxhash64(h, F.lit(band)), h.alias("shingle"))))["shingle"]
@@ -53,10 +79,11 @@ def find_contained(docs: DataFrame, items: DataFrame, containment: float = 0.8,
     for each document and item, version being a hash of the document's text.
     Items are partitioned by size, and each partition looks through windows
     twice its size that overlap by half. An item without words matches nothing;
-    one of fewer than five words matches only a text that is equal to it. Null
-    ids are returned like others.
+    one of fewer than five words matches wherever a text holds just these words in
+    a row. Null ids are returned like others.
     """
-    sized = items.select("item_id", shingles(F.col("text")).alias("item_shingles")).where("size(item_shingles) > 0")
+    long = items.where(F.size(word_list(F.col("text"))) >= SHINGLE_WORDS)
+    sized = long.select("item_id", shingles(F.col("text")).alias("item_shingles"))
     # An item with repeated passages is longer than its distinct shingles, and its windows must hold all of it.
     size_class = F.pow(2.0, F.ceil(F.log2(F.size("item_shingles")))).cast("int")
     sized = saved(sized.select("item_id", F.array_distinct("item_shingles").alias("item_shingles"), size_class.alias("span")), "items")
@@ -80,4 +107,5 @@ def find_contained(docs: DataFrame, items: DataFrame, containment: float = 0.8,
     share = F.size(F.array_intersect("item_shingles", "near")) / F.size("item_shingles")
     matches = windows.join(named, ["shingle", "span"]).withColumn("containment", share).where(F.col("containment") >= containment)
     best = F.max_by(F.struct("containment", "first_word"), F.struct("containment", -F.col("first_word"))).alias("best")
-    return matches.groupBy("doc_id", "version", "item_id").agg(best).select("doc_id", "version", "item_id", "best.*")
+    found = matches.groupBy("doc_id", "version", "item_id").agg(best).select("doc_id", "version", "item_id", "best.*")
+    return found.union(find_short_items(keyed, items))

@@ -91,15 +91,15 @@ class TrigramModel:
         return scores[np.arange(len(scores)), best] >= self.least[best]
 
 
-def fit_model(labelled: DataFrame, sample_texts: int = 1000) -> TrigramModel:
+def fit_model(labelled: DataFrame, sample_texts: int = 1000) -> TrigramModel | None:
     """Fits on a random sample of labelled (text, lang) with an equal number of texts of each language, as far as there are as many.
 
-    The sample has at most sample_texts rows, or LEAST_SAMPLE of each language if that is more.
+    The sample has at most sample_texts rows, or LEAST_SAMPLE of each language if that is more. Without any labelled text there is no model.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("there are no labelled texts to fit on")
+        return None
     most = max(LEAST_SAMPLE, sample_texts // len(counts))
     # A fifth more than wanted is drawn, so that the limit is what decides.
     drawn: dict[str, list[str]] = {language: [] for language in counts}
@@ -126,7 +126,7 @@ def _as_rows(lists: pa.Array, width: int) -> np.ndarray:
     return rows
 
 
-def identify_languages(records: DataFrame, model: TrigramModel, least_probability: float = 0.5) -> DataFrame:
+def identify_languages(records: DataFrame, model: TrigramModel | None, least_probability: float = 0.5) -> DataFrame:
     """Adds language and probability to records (text, declared, suffix, host, ...).
 
     language is null where the text has no letters, where it is in none of the
@@ -134,8 +134,12 @@ def identify_languages(records: DataFrame, model: TrigramModel, least_probabilit
     probability is null in the first two cases. A text too short to tell takes
     its language from the other evidence, if there is any. Null or unknown
     evidence of one kind leaves the decision to the others. All other columns
-    stay; names that begin with `_p` are reserved.
+    stay, but for earlier ones named language or probability; names that begin
+    with `_p` are reserved. Without a model no text has a language.
     """
+    records = records.drop("language", "probability")
+    if model is None:
+        return records.drop("text").selectExpr("*", "CAST(NULL AS string) AS language", "CAST(NULL AS double) AS probability")
     names = model.languages
     columns = [c for c in records.columns if c != "text"]
 

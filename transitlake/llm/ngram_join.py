@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm.components import components
-from transitlake.llm.tables import saved
+from transitlake.llm.tables import saved, saved_result
 from transitlake.llm.words import MIX, mix, shingle_sets, text_slices
 
 # First set size of each band; sizes in a band share their number of parts.
@@ -233,7 +233,9 @@ def compared_blocks(members: DataFrame, similar, percent: int) -> DataFrame:
     pairs = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     sides = [F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block")]
     pairs = pairs.select("component", "band", *sides, "block", "doc_id", "n_shingles", "copies", "held")
-    return pairs.groupBy("component", "left_block", "right_block").applyInArrow(compare_block(similar, percent), "band int, a long, b long, links long")
+    # The members arrive dealt by component; without this, one task would compare all blocks of a large one.
+    key = ["component", "left_block", "right_block"]
+    return pairs.repartition(*key).groupBy(*key).applyInArrow(compare_block(similar, percent), "band int, a long, b long, links long")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -248,6 +250,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     if not 67 <= percent <= 100:
         raise ValueError("percent must be from 67 to 100: a partner may then be one size band away at most")
+    return saved_result(docs.sparkSession, lambda: _groups(docs, words, percent), "groups")
+
+
+def _groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     named = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     rows = saved(set_signatures(docs, words), "signatures")
     same = ["n_shingles", "sum_a", "sum_b"]

@@ -55,7 +55,7 @@ def with_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
     @F.pandas_udf("long")
     def count(texts):
         model, counts = _model(model_path), []
-        for batch in text_slices([pa.RecordBatch.from_pandas(texts.to_frame("text"))], "text", BATCH_BYTES):
+        for batch in text_slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])], "text", BATCH_BYTES):
             parts = [safe_parts(t) if t else [] for t in batch.column("text").to_pylist()]
             lengths = iter([len(ids) for ids in model.encode([p for own in parts for p in own], num_threads=1)])
             counts += [sum(next(lengths) for _ in own) for own in parts]

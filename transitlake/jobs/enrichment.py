@@ -28,7 +28,7 @@ from transitlake.operators.spatial import snap_to_stops
 from transitlake.plans import enrich as plan
 from transitlake.plans import refresh
 from transitlake.plans.recovery import recover_from_neighbours
-from transitlake.runtime import cut_lineage, work_dir
+from transitlake.runtime import work_dir
 from transitlake.schemas import CELL, PING_COLUMNS
 from transitlake.sources import read_input
 from transitlake.sources.feeds import land_air_hourly, land_weather_hourly
@@ -194,7 +194,7 @@ ROUTE_EXPOSURE_BY_HOUR_SQL = E + (
 
 def recover_unmatched_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pings without a reading in their own cell, with the best reading of a neighbouring cell."""
-    ranges = cut_lineage(plan.observation_ranges(_air(spark, data_dir), _weather(spark, data_dir)))
+    ranges = plan.observation_ranges(_air(spark, data_dir), _weather(spark, data_dir))
     _, rejected = plan.split_failed(plan.classify_with(pings(spark, data_dir), ranges))
     return recover_from_neighbours(rejected.where("reject_reason = 'no_reading'").select("stopId", "event_ts", *CELL), ranges)
 
@@ -232,8 +232,8 @@ def refresh_sensor_table(spark: SparkSession, data_dir: str, as_of: datetime = R
     """Build the table from the responses known at as_of, bring it up to date with all of them, and report the change per file."""
     known = lambda feed: read_input(spark, data_dir, f"{feed}_responses").where(F.col("fetched_at") <= F.lit(as_of))
     path, rows = work_dir(spark, "bus_sensor"), pings(spark, data_dir)
-    refresh.build_table(rows, cut_lineage(plan.observation_ranges(land_air_hourly(known("air")), land_weather_hourly(known("weather")))), path)
-    return refresh.refresh_table(rows, cut_lineage(plan.observation_ranges(_air(spark, data_dir), _weather(spark, data_dir))), path)
+    refresh.build_table(rows, plan.observation_ranges(land_air_hourly(known("air")), land_weather_hourly(known("weather"))), path)
+    return refresh.refresh_table(rows, plan.observation_ranges(_air(spark, data_dir), _weather(spark, data_dir)), path)
 
 
 _KNOWN = "(SELECT * FROM {}_responses WHERE fetched_at <= TIMESTAMPTZ '2025-10-20 00:00:00+00')"

@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from transitlake.functions.geo import coordinate_key
 from transitlake.functions.text import UNKNOWN_LOCATION, reply_display_name
-from transitlake.runtime import sized_broadcast, work_dir
+from transitlake.runtime import work_dir
 
 KEY = ["lat_key", "lon_key"]
 NAMES = "lat_key long, lon_key long, name string"
@@ -43,14 +43,13 @@ def with_coordinate_keys(points: DataFrame, lat: str, lon: str) -> DataFrame:
     return points.withColumn("lat_key", coordinate_key(lat)).withColumn("lon_key", coordinate_key(lon))
 
 
-def lookup_places(points: DataFrame, places: DataFrame, name: str = "place_name", default: str = UNKNOWN_LOCATION,
-                  broadcast_rows: int = 2_000_000) -> DataFrame:
+def lookup_places(points: DataFrame, places: DataFrame, name: str = "place_name", default: str = UNKNOWN_LOCATION) -> DataFrame:
     """Left equi-join on (lat_key, lon_key); a miss gives the default name.
 
-    The place table is broadcast when its checked size allows; otherwise both
-    sides shuffle on the key and adaptive execution splits hot keys.
+    Spark broadcasts the place table when its size in bytes allows; otherwise
+    both sides shuffle on the key and adaptive execution splits hot keys.
     """
-    side = sized_broadcast(places.select(*KEY, F.col("name").alias("_place")), broadcast_rows)
+    side = places.select(*KEY, F.col("name").alias("_place"))
     return points.join(side, KEY, "left").withColumn(name, F.coalesce(F.col("_place"), F.lit(default))).drop("_place")
 
 

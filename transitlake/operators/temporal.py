@@ -8,9 +8,9 @@ equi-join on (key, bucket). The large probe side is neither sorted nor
 exploded: each probe row falls in exactly one bucket, so it meets a handful of
 candidate ranges and an exact range condition keeps the right one.
 
-The range side is checkpointed and broadcast when its size is checked to be
-small; beyond the bound both sides are shuffled on (key, bucket), which also
-spreads a hot key over its time buckets, and adaptive execution splits any
+The range side is written once, so Spark knows its size in bytes: it broadcasts
+a small one and shuffles both sides on (key, bucket) otherwise, which also
+spreads a hot key over its time buckets; adaptive execution splits any
 partition that is still skewed.
 """
 
@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlake.runtime import cut_lineage, sized_broadcast
+from transitlake.runtime import cut_lineage, written
 
 MICROS = 1_000_000
 
@@ -52,10 +52,9 @@ def _prepare_right(right: DataFrame, by: Sequence[str], on: str, payload: Sequen
     return r.withColumn("_prev", F.lag("_t").over(w)).withColumn("_next", F.lead("_t").over(w))
 
 
-def _with_clamped_probe(left: DataFrame, right: DataFrame, by: Sequence[str], clamp_low: bool, broadcast_rows: int) -> DataFrame:
+def _with_clamped_probe(left: DataFrame, right: DataFrame, by: Sequence[str], clamp_low: bool) -> DataFrame:
     """Add each left row's key range [_first, _last] of right times (one small row per key)."""
     summary = right.groupBy(*[f"_r_{b}" for b in by]).agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
-    summary = sized_broadcast(summary, broadcast_rows)
     cond = [left[b] == summary[f"_r_{b}"] for b in by]
     joined = left.join(summary, cond, "left").drop(*[f"_r_{b}" for b in by])
     probe = F.least(F.col("_lt"), F.col("_last"))
@@ -73,13 +72,10 @@ def _range_join(
     bucket_us: int,
     how: str,
     match: str,
-    broadcast_rows: int | None,
 ) -> DataFrame:
-    """Join probes to bucketed ranges; broadcast_rows=None means the caller already sized the ranges."""
+    """Join probes to written, bucketed ranges."""
     left = left.withColumn("_bucket", _bucket(F.col("_probe"), bucket_us))
     side = ranges.select(*[f"_r_{b}" for b in by], "_bucket", "_t", "_prev", "_next", "_m")
-    if broadcast_rows is not None:
-        side = sized_broadcast(side, broadcast_rows)
     side = side.withColumnRenamed("_bucket", "_r_bucket")
     cond = [left[b] == side[f"_r_{b}"] for b in by] + [left["_bucket"] == side["_r_bucket"], member]
     out = left.join(side, cond, how)
@@ -103,7 +99,8 @@ def nearest_ranges(
     from just after the midpoint with the previous row (a tie goes to the
     earlier row) to the midpoint with the next row, clipped to t +- tolerance.
     Without a tolerance the first and last rows own only up to their own
-    time; match_nearest clamps probes outside a key's span onto it.
+    time; match_nearest clamps probes outside a key's span onto it. The ranges
+    are written out, so several matches can use them.
     """
     bucket_us = int(bucket_s * MICROS)
     tol = None if tolerance_s is None else int(round(tolerance_s * MICROS))
@@ -116,7 +113,7 @@ def nearest_ranges(
     if tol is not None:
         lo = F.greatest(lo, F.col("_t") - slack)
         hi = F.least(hi, F.col("_t") + slack)
-    return _explode_buckets(r, lo, hi, bucket_us).select(*[f"_r_{b}" for b in by], "_bucket", "_t", "_prev", "_next", "_m")
+    return written(_explode_buckets(r, lo, hi, bucket_us).select(*[f"_r_{b}" for b in by], "_bucket", "_t", "_prev", "_next", "_m"))
 
 
 def match_nearest(
@@ -128,19 +125,14 @@ def match_nearest(
     how: str = "left",
     match: str = "match",
     bucket_s: int = 3600,
-    broadcast_rows: int | None = 2_000_000,
 ) -> DataFrame:
-    """Join left rows to prepared nearest_ranges (same tolerance and bucket size).
-
-    Pass broadcast_rows=None when the ranges were already size-checked (for
-    example once before a stream starts) so no check runs per batch.
-    """
+    """Join left rows, also those of a stream, to nearest_ranges of the same tolerance and bucket size."""
     bucket_us = int(bucket_s * MICROS)
     tol = None if tolerance_s is None else int(round(tolerance_s * MICROS))
     slack = F.lit(tol if tol is not None else 0)
     lft = left.withColumn("_lt", F.unix_micros(F.col(left_on)))
     if tol is None:
-        lft = _with_clamped_probe(lft, ranges, by, clamp_low=True, broadcast_rows=broadcast_rows)
+        lft = _with_clamped_probe(lft, ranges, by, clamp_low=True)
     else:
         lft = lft.withColumn("_probe", F.col("_lt"))
     p = F.col("_probe")
@@ -149,7 +141,7 @@ def match_nearest(
     member = after_prev & before_next
     if tol is not None:
         member = member & (F.abs(p - F.col("_t")) <= slack)
-    return _range_join(lft, ranges, by, member, bucket_us, how, match, broadcast_rows)
+    return _range_join(lft, ranges, by, member, bucket_us, how, match)
 
 
 def nearest_join(
@@ -164,7 +156,6 @@ def nearest_join(
     match: str = "match",
     tie_order: Sequence[str] = (),
     bucket_s: int = 3600,
-    broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Give each left row the right row of the same key nearest in time.
 
@@ -178,7 +169,7 @@ def nearest_join(
     Right rows should be unique per key and time; tie_order orders duplicates.
     """
     ranges = nearest_ranges(right, by, right_on, payload, tolerance_s, tie_order, bucket_s)
-    return match_nearest(left, ranges, by, left_on, tolerance_s, how, match, bucket_s, broadcast_rows)
+    return match_nearest(left, ranges, by, left_on, tolerance_s, how, match, bucket_s)
 
 
 def asof_join(
@@ -193,7 +184,6 @@ def asof_join(
     match: str = "match",
     tie_order: Sequence[str] = (),
     bucket_s: int = 3600,
-    broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Give each left row the latest right row of the same key at or before it.
 
@@ -208,11 +198,11 @@ def asof_join(
     hi = F.when(F.col("_next").isNull(), F.col("_t")).otherwise(F.col("_next") - 1)
     if tol is not None:
         hi = F.least(hi, F.col("_t") + F.lit(tol))
-    ranges = _explode_buckets(r, F.col("_t"), hi, bucket_us)
+    ranges = written(_explode_buckets(r, F.col("_t"), hi, bucket_us))
 
     lft = left.withColumn("_lt", F.unix_micros(F.col(left_on)))
     if tol is None:
-        lft = _with_clamped_probe(lft, r, by, clamp_low=False, broadcast_rows=broadcast_rows)
+        lft = _with_clamped_probe(lft, ranges, by, clamp_low=False)
     else:
         lft = lft.withColumn("_probe", F.col("_lt"))
 
@@ -220,7 +210,7 @@ def asof_join(
     member = (p >= F.col("_t")) & (F.col("_next").isNull() | (p < F.col("_next")))
     if tol is not None:
         member = member & (F.col("_lt") - F.col("_t") <= F.lit(tol))
-    return _range_join(lft, ranges, by, member, bucket_us, how, match, broadcast_rows)
+    return _range_join(lft, ranges, by, member, bucket_us, how, match)
 
 
 def time_band_join(
@@ -233,7 +223,6 @@ def time_band_join(
     before_s: float = 3600,
     after_s: float = 3600,
     bucket_s: int = 3600,
-    broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Pair each left row with every right row of its key in [t - before, t + after].
 
@@ -253,7 +242,7 @@ def time_band_join(
         *[F.col(p).alias(f"_r_{p}") if p in left.columns else F.col(p) for p in payload],
     )
     ranges = _explode_buckets(r, F.col("_t") - F.lit(a_us), F.col("_t") + F.lit(b_us), bucket_us)
-    side = sized_broadcast(ranges, broadcast_rows).withColumnRenamed("_bucket", "_r_bucket")
+    side = written(ranges).withColumnRenamed("_bucket", "_r_bucket")
     lft = left.withColumn("_lt", F.unix_micros(F.col(left_on))).withColumn("_bucket", _bucket(F.col("_lt"), bucket_us))
     cond = [lft[b] == side[f"_r_{b}"] for b in by] + [
         lft["_bucket"] == side["_r_bucket"],
@@ -310,7 +299,7 @@ def order_series(obs: DataFrame, by: Sequence[str], on: str, name: str = "rn", k
         .withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
         .select(F.col("_p").alias("_o_p"), *[F.col(b).alias(f"_o_{b}") for b in by], "_off")
     )
-    offsets = sized_broadcast(offsets)
+    offsets = written(offsets)
     cond = [local["_p"] == offsets["_o_p"]] + [local[b].eqNullSafe(offsets[f"_o_{b}"]) for b in by]
     out = local.join(offsets, cond).withColumn(name, (F.col("_off") + F.col("_i")).cast(kind))
     return out.drop("_p", "_i", "_off", "_o_p", *[f"_o_{b}" for b in by])

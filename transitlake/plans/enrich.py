@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from transitlake.functions import cell_key, description_number, format_tags, parse_event_time, parse_tags
 from transitlake.operators.ranking import rank_distinct
 from transitlake.operators.temporal import asof_join, match_nearest, nearest_ranges
-from transitlake.runtime import cut_lineage, sized_broadcast
+from transitlake.runtime import written
 from transitlake.schemas import AIR_MEASURES, CELL, MEASURES, PING_COLUMNS, PING_FIELDS, WEATHER_MEASURES
 
 DEFAULT_TOLERANCE_S = 3600
@@ -66,11 +66,10 @@ def classify_with(
     pings: DataFrame,
     ranges: DataFrame,
     tolerance_s: float | None = DEFAULT_TOLERANCE_S,
-    broadcast_rows: int | None = 2_000_000,
 ) -> DataFrame:
     """Match pings against prepared observation_ranges and add reject_reason (see classify_pings)."""
     located = with_event_cell(pings)
-    j = match_nearest(located, ranges, CELL, "event_ts", tolerance_s, match="obs", broadcast_rows=broadcast_rows)
+    j = match_nearest(located, ranges, CELL, "event_ts", tolerance_s, match="obs")
     reason = (
         F.when(F.col("event_ts").isNull(), F.lit("bad_time"))
         .when(F.col("stopLat").isNull() | F.col("stopLon").isNull(), F.lit("no_location"))
@@ -91,11 +90,7 @@ def classify_pings(
     matched air hour (datetime_utc), its six air measures and five weather
     measures. One output row per input row; repeats are kept.
     """
-    # The ranges are small (cells x hours) and used by every pass over the
-    # pings, so they are materialised once: the size check and each pass read
-    # the checkpoint instead of redoing the as-of join.
-    ranges = cut_lineage(observation_ranges(air_hours, weather_hours, tolerance_s))
-    return classify_with(pings, ranges, tolerance_s)
+    return classify_with(pings, observation_ranges(air_hours, weather_hours, tolerance_s), tolerance_s)
 
 
 def attach_measures(matched: DataFrame, ping_columns: list[str] = PING_COLUMNS) -> DataFrame:
@@ -140,7 +135,7 @@ def sensor_rows(kept: DataFrame) -> DataFrame:
 
 def assign_file_loads(rows: DataFrame) -> DataFrame:
     """load_id = 0-based rank by name of the row's source_file among files present."""
-    ranks = sized_broadcast(rank_distinct(rows, "source_file", "load_id"))
+    ranks = written(rank_distinct(rows, "source_file", "load_id"))
     return rows.join(ranks, "source_file").drop("source_file")
 
 

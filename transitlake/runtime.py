@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders, lineage cuts and sized broadcasts.
+"""Session-level helpers: shared work folders, lineage cuts and written lookup sides.
 
 Jobs that write intermediate or output tables put them under the shared folder
 the cluster names in ``spark.checkpoint.dir``. A session without that setting
@@ -14,10 +14,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Row bound under which a derived lookup side is broadcast instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -57,14 +53,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         held.unpersist()
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a lookup side only after counting it: at most max_rows rows.
+def written(df: DataFrame, name: str = "lookup_side") -> DataFrame:
+    """Write a derived lookup side once to the shared folder and read it back.
 
-    The side is small by construction (derived from landed hourly or
-    per-key tables), so counting it is one cheap job. Beyond the bound it is
-    returned as is, and Spark shuffles both sides of the join on its keys
-    (adaptive execution then splits skewed partitions).
+    The size of its files tells Spark whether a join can broadcast it or has to
+    shuffle both sides (spark.sql.autoBroadcastJoinThreshold), and every use
+    reads the files instead of working the side out again.
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

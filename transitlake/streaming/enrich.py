@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from transitlake.plans.enrich import DEFAULT_TOLERANCE_S, classify_with, observation_ranges, sensor_rows, split_failed
-from transitlake.runtime import cut_lineage, sized_broadcast
 from transitlake.schemas import PING_CSV_SCHEMA
 from transitlake.sources.pings import DELIVERED_SUFFIX
 from transitlake.tables.sensor import LOAD, table_exists
@@ -74,10 +73,10 @@ def stream_enrich(
 ) -> StreamingQuery:
     """Start enriching files arriving in `landing` into the load-partitioned table at table_path."""
     claim_checkpoint(spark, checkpoint, table_path)
-    ranges = sized_broadcast(cut_lineage(observation_ranges(air_hours, weather_hours, tolerance_s)).cache())
+    ranges = observation_ranges(air_hours, weather_hours, tolerance_s)
     # The enrichment plan is declared once on the stream (a stream-static join
-    # against the broadcast ranges); each micro-batch only writes its rows.
-    kept, _ = split_failed(classify_with(read_ping_stream(spark, landing), ranges, tolerance_s, broadcast_rows=None))
+    # against the written ranges); each micro-batch only writes its rows.
+    kept, _ = split_failed(classify_with(read_ping_stream(spark, landing), ranges, tolerance_s))
     rows = sensor_rows(kept).drop("source_file")
     root = table_path.rstrip("/")
 

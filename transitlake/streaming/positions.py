@@ -16,7 +16,7 @@ from transitlake.functions import cell_key
 from transitlake.operators.temporal import match_nearest
 from transitlake.plans.enrich import DEFAULT_TOLERANCE_S, observation_ranges
 from transitlake.plans.positions import positions_streaming, static_segments, to_ping_records
-from transitlake.runtime import cut_lineage
+from transitlake.runtime import written
 from transitlake.schemas import CELL, MEASURES, PROBE_SCHEMA
 
 TICK = "30 seconds"
@@ -37,7 +37,7 @@ def stream_positions(probes: DataFrame, route_files: DataFrame, places: DataFram
 
     Timetables and place names are worked out once, before the stream starts.
     """
-    return positions_streaming(probes, cut_lineage(static_segments(route_files)), cut_lineage(places))
+    return positions_streaming(probes, written(static_segments(route_files)), written(places))
 
 
 def start_positions(positions: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -75,7 +75,7 @@ def enrich_positions(positions: DataFrame, air_hours: DataFrame, weather_hours:
     The hours are turned into ranges once, before the stream starts; each position
     then falls in one range at most, so nothing has to be kept between batches.
     """
-    ranges = cut_lineage(observation_ranges(air_hours, weather_hours, tolerance_s))
+    ranges = observation_ranges(air_hours, weather_hours, tolerance_s)
     located = positions.withColumns({"lat_key": cell_key("stopLat"), "lon_key": cell_key("stopLon")})
-    found = match_nearest(located, ranges, CELL, "ts", tolerance_s, how="inner", match="obs", broadcast_rows=None)
+    found = match_nearest(located, ranges, CELL, "ts", tolerance_s, how="inner", match="obs")
     return found.select(*ENRICHED_POSITION_COLUMNS, *[F.col("obs")[m].alias(m) for m in MEASURES])

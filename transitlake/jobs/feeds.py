@@ -55,6 +55,25 @@ def land_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 LAND_WEATHER_HOURLY_SQL = F_CTES + " SELECT * FROM weather_hours"
 
 
+def air_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every published value of each air hour with the time it was current, to repeat or explain an earlier enrichment."""
+    out = work_dir(spark, "air_history")
+    feeds.value_history(read_input(spark, data_dir, "air_responses"), AIR_MEASURES).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+# Equal values have equal text; adding zero makes -0.0 and 0.0 the same.
+_VALUES = "concat_ws('|', " + ", ".join(f"coalesce(CAST({m} + 0.0 AS VARCHAR), '-')" for m in AIR_MEASURES) + ")"
+AIR_VALUE_HISTORY_SQL = F_CTES + (
+    f", answers AS (SELECT *, {_VALUES} AS held FROM air_rows QUALIFY row_number() OVER "
+    "(PARTITION BY lat_key, lon_key, datetime_utc, fetched_at ORDER BY response_id DESC) = 1), "
+    "changes AS (SELECT * FROM answers QUALIFY lag(held) OVER (PARTITION BY lat_key, lon_key, datetime_utc ORDER BY fetched_at) "
+    "IS DISTINCT FROM held) SELECT lat_key, lon_key, datetime_utc, fetched_at AS valid_from, "
+    "(SELECT min(n.fetched_at) FROM changes n WHERE n.lat_key = c.lat_key AND n.lon_key = c.lon_key "
+    f"AND n.datetime_utc = c.datetime_utc AND n.fetched_at > c.fetched_at) AS valid_to, {', '.join(AIR_MEASURES)} FROM changes c"
+)
+
+
 def time_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instants of every air and weather response window."""
     def axis(name: str) -> DataFrame:

@@ -93,6 +93,21 @@ AUDITED_LOADS_SQL = E + (
 )
 
 
+def compact_sensor_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the table's many small loads to a second table of few files by day, and report its days."""
+    path, _ = build_sensor_table(spark, data_dir)
+    target = work_dir(spark, "bus_sensor_days")
+    sensor.compact_by_day(spark, path, target)
+    return sensor.table_days(spark, target)
+
+
+# The part of the report that does not depend on the storage.
+COMPACTED_DAYS_SQL = E + (
+    f" SELECT CAST(make_timestamp(epoch_us({X.event_ts_sql('datetime')}) + 25200000000) AS DATE) AS event_date, "
+    "count(*) AS records, count(DISTINCT load_id) AS loads FROM sensor_rows GROUP BY ALL"
+)
+
+
 def export_table(spark: SparkSession, data_dir: str, file_format: str = "csv") -> DataFrame:
     """Publish the table as CSV under a storage folder and read the folder back."""
     path, _ = build_sensor_table(spark, data_dir)

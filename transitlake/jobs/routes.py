@@ -21,7 +21,9 @@ from transitlake.functions import (
 )
 from transitlake.jobs import expected_sql as X
 from transitlake.operators import lookup, trajectory
-from transitlake.plans import positions as plan
+from transitlake.operators.spatial import physical_stops as group_stops
+from transitlake.plans import exposure, positions as plan
+from transitlake.jobs.common import landed_hours
 from transitlake.runtime import work_dir
 from transitlake.schemas import PING_RECORD_SCHEMA
 from transitlake.sources import read_input
@@ -166,6 +168,43 @@ PING_RECORDS_SELECT = (
 TO_PING_RECORDS_SQL = W + " " + PING_RECORDS_SELECT + "positions"
 
 
+def ride_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The air over each whole ride that some probe belongs to, from first stop to last."""
+    return exposure.ride_exposure(_probes(spark, data_dir), resample_routes(spark, data_dir), landed_hours(spark, data_dir, "air"))
+
+
+RIDE_EXPOSURE_SQL = "WITH " + ", ".join([X.FEED_HOURS_CTES, X.ROUTE_CTES, X.RESAMPLE_CTES]) + (
+    ", passed AS (SELECT row_number() OVER () AS n, p.route_id, p.start_ts, epoch_us(p.start_ts) + r.elapsed_s * 1000000 AS at_us, "
+    f"{X.key_sql('r.lat', 2)} AS lat_key, {X.key_sql('r.lon', 2)} AS lon_key "
+    "FROM (SELECT DISTINCT route_id, start_ts FROM probes) p JOIN resampled r ON r.route_id = p.route_id), "
+    "found AS (SELECT p.n, a.carbon_monoxide AS co, a.nitrogen_dioxide AS no2 FROM passed p JOIN air_hours a "
+    "ON a.lat_key = p.lat_key AND a.lon_key = p.lon_key AND abs(p.at_us - epoch_us(a.datetime_utc)) <= 3600000000 "
+    "QUALIFY row_number() OVER (PARTITION BY p.n ORDER BY abs(p.at_us - epoch_us(a.datetime_utc)), a.datetime_utc) = 1) "
+    "SELECT route_id, start_ts, count(*) AS positions, count(f.n) AS matched, avg(co) AS co_mean, max(co) AS co_max, "
+    "avg(no2) AS no2_mean, max(no2) AS no2_max FROM passed LEFT JOIN found f USING (n) GROUP BY ALL"
+)
+
+
+def physical_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every timetabled stop record with the physical stop it belongs to: records at most 25 m apart, also through others."""
+    return group_stops(read_routes(spark, data_dir))
+
+
+PHYSICAL_STOPS_SQL = "WITH RECURSIVE " + X.ROUTE_CTES + (
+    ", records AS (SELECT row_number() OVER (ORDER BY route_id, seq) AS n, route_id, seq, stopLat, stopLon FROM route_stops "
+    "WHERE stopLat IS NOT NULL AND stopLon IS NOT NULL), "
+    "links AS MATERIALIZED (SELECT a.n AS a, b.n AS b FROM records a JOIN records b ON abs(a.stopLat - b.stopLat) < 0.001 AND 2 * 6371000 * asin(sqrt("
+    "pow(sin(radians(b.stopLat - a.stopLat) / 2), 2) + cos(radians(a.stopLat)) * cos(radians(b.stopLat)) "
+    "* pow(sin(radians(b.stopLon - a.stopLon) / 2), 2))) <= 25), "
+    "reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b), "
+    "named AS (SELECT a AS n, min(b) AS root FROM reached GROUP BY a), "
+    "sizes AS (SELECT root, count(*) AS stops, count(DISTINCT route_id) AS routes, avg(stopLat) AS lat, avg(stopLon) AS lon "
+    "FROM named JOIN records USING (n) GROUP BY root) "
+    "SELECT r.route_id, r.seq, f.route_id AS first_route_id, f.seq AS first_seq, s.stops, s.routes, s.lat, s.lon "
+    "FROM records r JOIN named USING (n) JOIN sizes s USING (root) JOIN records f ON f.n = root"
+)
+
+
 def write_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the ping records twice to a folder of JSON lines and read the folder back."""
     records = to_ping_records(spark, data_dir)

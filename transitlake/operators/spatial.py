@@ -1,10 +1,15 @@
-"""Nearest places on the sphere, with few candidates per key and many points."""
+"""Places on the sphere: the nearest one of few candidates per key, and groups of places close to each other."""
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitlake.operators.graph import connected
+from transitlake.runtime import written
+
 EARTH_RADIUS_M = 6_371_000
 # Parts that the points of one route are dealt over, each with its own copy of the route's stops.
 ROUTE_PARTS = 32
@@ -37,3 +42,42 @@ def snap_to_stops(points: DataFrame, stops: DataFrame, parts: int = ROUTE_PARTS)
     nearest = F.when(F.col("stopLat").isNotNull() & F.col("stopLon").isNotNull(), F.array_min(F.transform("_stops", reach)))
     found = joined.withColumn("_near", nearest)
     return found.select(*[F.col(f"`{c}`") for c in points.columns], F.col("_near.seq").alias("seq"), F.col("_near.name").alias("stop_name"), F.col("_near.d").alias("distance_m"))
+
+
+def _cube(lat: Column, lon: Column, side_m: float) -> list[Column]:
+    """The cube of the given side, in a grid through the globe, that holds a point in degrees."""
+    a, b = F.radians(lat), F.radians(lon)
+    axes = {"_x": F.cos(a) * F.cos(b), "_y": F.cos(a) * F.sin(b), "_z": F.sin(a)}
+    return [F.floor(v * F.lit(EARTH_RADIUS_M / side_m)).alias(name) for name, v in axes.items()]
+
+
+def physical_stops(stops: DataFrame, radius_m: float = 25.0) -> DataFrame:
+    """Groups stop records (route_id, seq, stopLat, stopLon) into places: records within radius_m, or linked through others.
+
+    Returns each record with its place: first_route_id and first_seq (its lowest
+    record), stops and routes (how many records and routes it has), and lat and lon (the
+    mean of its records). Records without finite coordinates are left out; repeated ones stay and count.
+
+    All records in a cube whose diagonal is the radius belong together, so only cubes are
+    linked, and distances are taken between the distinct points of two near cubes,
+    up to the first pair that is close enough.
+    """
+    finite = (F.abs("stopLat") < float("inf")) & (F.abs("stopLon") < float("inf"))
+    cube = ["_x", "_y", "_z"]
+    records = stops.where(finite).select("route_id", "seq", "stopLat", "stopLon", *_cube(F.col("stopLat"), F.col("stopLon"), radius_m / 3**0.5))
+    places = records.groupBy(*cube).agg(F.min(F.struct("route_id", "seq")).alias("first"), F.collect_set(F.struct("stopLat", "stopLon")).alias("points"))
+    places = written(places, "cubes")
+    # Each pair of cubes is met from one of its two sides.
+    steps = F.array(*[F.struct(*[F.lit(i).alias(c) for c, i in zip(cube, step)]) for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)])
+    around = places.withColumn("_step", F.explode(steps)).select(F.col("first").alias("a"), F.col("points").alias("_from"), *[(F.col(c) + F.col("_step")[c]).alias(c) for c in cube])
+    near = lambda p, q: distance_m(p["stopLat"], p["stopLon"], q["stopLat"], q["stopLon"]) <= radius_m
+    linked = around.join(places, cube).where(F.exists("_from", lambda p: F.exists("points", lambda q: near(p, q))))
+    roots = connected(linked.select("a", F.col("first").alias("b")))
+    named = places.join(roots, F.col("first") == F.col("node"), "left").select(*cube, F.coalesce("root", "first").alias("place"))
+    members = written(records.join(named, cube).drop(*cube), "stop_places")
+    sizes = members.groupBy("place").agg(
+        F.count("*").alias("stops"), F.count_distinct("route_id").alias("routes"), F.avg("stopLat").alias("lat"), F.avg("stopLon").alias("lon")
+    )
+    return members.join(sizes, "place").select(
+        "route_id", "seq", F.col("place.route_id").alias("first_route_id"), F.col("place.seq").alias("first_seq"), "stops", "routes", "lat", "lon"
+    )

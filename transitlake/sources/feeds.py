@@ -8,7 +8,7 @@ the number of responses and need no ordering.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.time import instant_count
@@ -86,6 +86,28 @@ def land_hourly(responses: DataFrame, measures: list[str]) -> DataFrame:
     )
 
 
+def value_history(responses: DataFrame, measures: list[str]) -> DataFrame:
+    """Every value set that was current for a cell and instant, with the time it was: valid_from up to, but not at, valid_to.
+
+    Responses follow each other by fetched_at; of several fetched at once the largest
+    response_id counts. Neighbours with the same values form one version, and values
+    that come back later form a new one. valid_to is null for the current version. The
+    versions valid at a time t are what land_hourly gives for the responses fetched up
+    to t. A window holds the answers for one cell and one instant, however many hours a cell has.
+    """
+    latest = F.max(F.struct("response_id", *measures)).alias("w")
+    published = explode_feed(responses.where(F.col("fetched_at").isNotNull()), measures).groupBy(*CELL, "datetime_utc", "fetched_at").agg(latest)
+    series = Window.partitionBy(*CELL, "datetime_utc").orderBy("fetched_at")
+    before = F.lag("w").over(series)
+    same = F.lit(True)
+    for m in measures:
+        same = same & F.col("w")[m].eqNullSafe(F.col("_before")[m])
+    versions = published.withColumn("_before", before).where(F.col("_before").isNull() | ~same)
+    return versions.select(
+        *CELL, "datetime_utc", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(series).alias("valid_to"), *[F.col("w")[m].alias(m) for m in measures]
+    )
+
+
 def land_air_hourly(responses: DataFrame) -> DataFrame:
     """Landed air-quality hours: one row per cell and instant."""
     return land_hourly(responses, AIR_MEASURES)

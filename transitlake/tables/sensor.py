@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from transitlake.functions import local_date, parse_event_time
 from transitlake.schemas import SENSOR_SCHEMA
 
 LOAD = "load_id"
@@ -116,6 +117,38 @@ def table_loads(spark: SparkSession, path: str) -> DataFrame:
     return loads.join(F.broadcast(version)).select(LOAD, "version", "records", "files", "bytes", "written_at")
 
 
+DAY = "event_date"
+# Rows take some 50 bytes or more on disk, so full files have 100 MB or more.
+ROWS_PER_FILE = 2_000_000
+
+
+def compact_by_day(spark: SparkSession, path: str, target: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Copy the table at path to target as few larger files, partitioned by the local day of each ping's own time.
+
+    Every row is kept, with its load_id; the table at path is only read. A day has at
+    most one file for each rows_per_file rows begun; Spark merges small ones. Its rows are dealt over them by their place
+    in the old files, so equal rows spread as well and a repeated task writes the same rows.
+    """
+    rows = read_table(spark, path)
+    rows = rows.select("*", local_date(parse_event_time("datetime")).alias(DAY), F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    files = rows.groupBy(F.col(DAY).alias("_day")).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+    dealt = rows.join(files, F.col(DAY).eqNullSafe(F.col("_day"))).withColumn("_file", F.pmod("_place", "_files"))
+    dealt.repartition(DAY, "_file").drop("_place", "_day", "_files", "_file").write.partitionBy(DAY).parquet(target)
+
+
+def table_days(spark: SparkSession, path: str) -> DataFrame:
+    """One row per day of a table that compact_by_day wrote: its rows, the loads they came with, its files and their size."""
+    rows = spark.read.schema(T.StructType([*SENSOR_SCHEMA.fields, T.StructField(DAY, T.DateType())])).parquet(path)
+    parts = rows.select(DAY, LOAD, "_metadata.file_path", "_metadata.file_size").groupBy(DAY, "file_path", "file_size", LOAD).agg(F.count("*").alias("n"))
+    files = parts.groupBy(DAY, "file_path", "file_size").agg(F.sum("n").alias("n"), F.collect_set(LOAD).alias("loads"))
+    return files.groupBy(DAY).agg(
+        F.sum("n").alias("records"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("loads")))).cast("long").alias("loads"),
+        F.count("*").alias("files"),
+        F.sum("file_size").alias("bytes"),
+    )
+
+
 def project_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Only the named columns; on a Parquet scan no other column is read."""
     return df.select(*columns)

@@ -1,5 +1,6 @@
 """Round trips of the token store and of WARC files."""
 
+import base64
 import hashlib
 import io
 import os
@@ -82,6 +83,24 @@ def test_null_page_and_empty_table(spark):
     assert read_warc(write_warc(pages.limit(0))).count() == 0
 
 
+def test_public_archives_are_read(spark, tmp_path):
+    """A made-up file as public archives have them: an info record, base32 digests, names in another case."""
+    block = b"HTTP/1.1 200 OK\r\n\r\n<p>text</p>"
+    base32 = lambda b: "sha1:" + base64.b32encode(hashlib.sha1(b).digest()).decode()
+    info = record_bytes({"WARC-Type": "warcinfo", "WARC-Block-Digest": "md5:unchecked"}, b"software: x\r\n")
+    page = record_bytes({"WARC-Type": "response", "warc-block-digest": base32(block), "Warc-Payload-Digest": base32(b"<p>text</p>")}, block)
+    (tmp_path / "a.warc.gz").write_bytes(info + page)
+    rows = read_warc(spark.createDataFrame([(str(tmp_path / "a.warc.gz"),)], "file string")).collect()
+    assert [tuple(r) for r in rows] == [(None, "warcinfo", None, None, None), (None, "response", hashlib.sha1(b"<p>text</p>").hexdigest(), None, block)]
+
+
+def test_records_have_a_date_and_their_own_id(spark):
+    pages = spark.createDataFrame([(None, None, "a"), (None, None, "b"), (1, "u", "c")], "page_id long, url string, html string")
+    found = [fields for r in write_warc(pages).collect() for fields, _ in read_records(open(r.file.removeprefix("file:"), "rb"))]
+    assert len({f["warc-record-id"] for f in found}) == 3
+    assert all(f["warc-date"].endswith("Z") for f in found)
+
+
 def test_damaged_files_are_reported():
     """Made-up damage: a file cut short, a wrong length and a wrong digest."""
     good = record_bytes({"WARC-Type": "response", "WARC-Block-Digest": "sha1:" + hashlib.sha1(b"body").hexdigest()}, b"body")

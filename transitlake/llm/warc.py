@@ -6,11 +6,13 @@ pages have revisit records that name it.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +34,24 @@ def record_bytes(fields: dict[str, str | None], block: bytes) -> bytes:
     return packer.compress(text.encode() + block + b"\r\n\r\n") + packer.flush()
 
 
+def plain_digest(stated: str) -> tuple[str, str]:
+    """(algorithm, lower-case hex) of a digest field; public archives state SHA-1 in base32."""
+    name, _, value = stated.partition(":")
+    if name.lower() == "sha1" and len(value) == 32:
+        value = base64.b32decode(value, casefold=True).hex()
+    return name.lower(), value.lower()
+
+
+def page_record(page: int) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page}')}>"
+
+
 def read_records(file) -> Iterator[tuple[dict[str, str], bytes]]:
     """Reads (fields, block) of each record of a compressed WARC file, holding one record at a time.
 
-    Raises ValueError where a record is cut short, is not framed as its length
-    says, or does not have the digest that it states.
+    The names of fields are given in lower case, as their case means nothing. Raises
+    ValueError where a record is cut short, is not framed as its length says, or does not
+    have the SHA-1 digest that it states; other digests are not checked.
     """
     waiting = b""
     while waiting := waiting or file.read(CHUNK_BYTES):
@@ -48,13 +63,14 @@ def read_records(file) -> Iterator[tuple[dict[str, str], bytes]]:
             waiting = unpacker.unused_data
         head, border, rest = b"".join(parts).partition(b"\r\n\r\n")
         version, *lines = head.decode().split("\r\n")
-        fields = dict(line.split(": ", 1) for line in lines)
-        length = int(fields.get("Content-Length", -1))
+        fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+        length = int(fields.get("content-length", -1))
         if not version.startswith("WARC/") or not border or length < 0 or rest[length:] != b"\r\n\r\n":
             raise ValueError("a record is not framed as its length says")
         block = rest[:length]
-        if fields.get("WARC-Block-Digest", "sha1:")[5:] not in ("", hashlib.sha1(block).hexdigest()):
-            raise ValueError(f"a record does not have its digest: {fields.get('WARC-Record-ID')}")
+        kind, digest = plain_digest(fields.get("warc-block-digest", ""))
+        if kind == "sha1" and digest != hashlib.sha1(block).hexdigest():
+            raise ValueError(f"a record does not have its digest: {fields.get('warc-record-id')}")
         yield fields, block
 
 
@@ -80,6 +96,7 @@ def write_warc(pages: DataFrame) -> DataFrame:
     another, which no row names.
     """
     folder = new_folder(pages.sparkSession, "warc")
+    written_at = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches):
         n, file = 0, None
@@ -92,7 +109,8 @@ def write_warc(pages: DataFrame) -> DataFrame:
                 page, payload, refers = row["page_id"], row["payload"].encode(), row["refers_to"]
                 fields = {
                     "WARC-Type": "response" if refers is None else "revisit",
-                    "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page}')}>",
+                    "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if page is None else page_record(page),
+                    "WARC-Date": written_at,
                     "WARC-Target-URI": row["url"],
                     "WARC-Page": None if page is None else str(page),
                     "WARC-Payload-Digest": f"sha1:{row['payload_digest']}",
@@ -100,7 +118,7 @@ def write_warc(pages: DataFrame) -> DataFrame:
                 if refers is None:
                     fields["WARC-Block-Digest"] = f"sha1:{row['payload_digest']}"
                 else:
-                    fields |= {"WARC-Profile": IDENTICAL, "WARC-Refers-To": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{refers}')}>", "WARC-Refers-To-Page": str(refers)}
+                    fields |= {"WARC-Profile": IDENTICAL, "WARC-Refers-To": page_record(refers), "WARC-Refers-To-Page": str(refers)}
                 file.write(record_bytes(fields, payload if refers is None else b""))
                 n += 1
         if file is not None:
@@ -111,7 +129,11 @@ def write_warc(pages: DataFrame) -> DataFrame:
 
 
 def read_warc(files: DataFrame) -> DataFrame:
-    """Reads the records of files (file): (page_id, record_type, payload_digest, refers_to, payload), payload null for revisits."""
+    """Reads the records of files (file): (page_id, record_type, payload_digest, refers_to, payload), payload null for revisits.
+
+    Fields that a record lacks are null, so archives of other writers can be read too;
+    the payload is the record's whole block.
+    """
     names = ["page_id", "record_type", "payload_digest", "refers_to", "payload"]
     kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
 
@@ -121,9 +143,9 @@ def read_warc(files: DataFrame) -> DataFrame:
             rows, held = [], 0
             with store.open_input_stream(inside, compression=None) as file:
                 for fields, block in read_records(file):
-                    page, refers = fields.get("WARC-Page"), fields.get("WARC-Refers-To-Page")
-                    kind = fields["WARC-Type"]
-                    rows.append((page and int(page), kind, fields["WARC-Payload-Digest"][5:], refers and int(refers), block if kind == "response" else None))
+                    page, refers = fields.get("warc-page"), fields.get("warc-refers-to-page")
+                    kind, digest = fields["warc-type"], plain_digest(fields.get("warc-payload-digest", ""))[1]
+                    rows.append((page and int(page), kind, digest or None, refers and int(refers), block if kind == "response" else None))
                     held += len(block)
                     if held > CHUNK_BYTES:
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)

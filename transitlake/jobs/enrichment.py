@@ -27,6 +27,7 @@ from transitlake.operators import lookup, temporal
 from transitlake.operators.spatial import snap_to_stops
 from transitlake.plans import enrich as plan
 from transitlake.plans import refresh
+from transitlake.plans.estimation import estimate_hours
 from transitlake.plans.recovery import recover_from_neighbours
 from transitlake.runtime import work_dir
 from transitlake.schemas import CELL, PING_COLUMNS
@@ -346,6 +347,29 @@ FEED_COVERAGE_GAPS_SQL = E + (
 )
 
 
+def estimate_missing_air(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated carbon monoxide for every hour that pings need and no answer covers, and for one known hour in five.
+
+    Those known hours (held_out) are kept from the estimates, so they show how good the others are.
+    """
+    hours = (F.unix_seconds("datetime_utc") / 3600).cast("long")
+    whole = landed_hours(spark, data_dir, "air").where((F.unix_micros("datetime_utc") % 3_600_000_000 == 0) & F.col("carbon_monoxide").isNotNull())
+    known = whole.select(*CELL, F.col("datetime_utc").alias("hour_utc"), "carbon_monoxide", (F.pmod(F.col("lat_key") + F.col("lon_key") + hours, F.lit(5)) == 0).alias("held_out"))
+    gaps = feed_coverage_gaps(spark, data_dir).select(*CELL, "hour_utc", F.lit(False).alias("held_out"))
+    wanted = gaps.union(known.where("held_out").select(*gaps.columns))
+    return estimate_hours(wanted, known.where("NOT held_out"), landed_hours(spark, data_dir, "weather"))
+
+
+# The hours to estimate; held-out ones with their value and a plain guess, the mean of the other known values at that hour of day.
+ESTIMATED_HOURS_SQL = (
+    f"WITH gaps AS ({FEED_COVERAGE_GAPS_SQL}), hours AS ({E} SELECT lat_key, lon_key, datetime_utc AS hour_utc, carbon_monoxide AS co, "
+    "epoch_us(datetime_utc) // 3600000000 AS h FROM air_hours WHERE carbon_monoxide IS NOT NULL AND epoch_us(datetime_utc) % 3600000000 = 0), "
+    "guesses AS (SELECT h % 24 AS of_day, avg(co) AS guess FROM hours WHERE (lat_key + lon_key + h) % 5 <> 0 GROUP BY ALL) "
+    "SELECT lat_key, lon_key, hour_utc, false AS held_out, NULL AS co, NULL AS guess FROM gaps UNION ALL "
+    "SELECT lat_key, lon_key, hour_utc, true, co, guess FROM hours LEFT JOIN guesses ON of_day = h % 24 WHERE (lat_key + lon_key + h) % 5 = 0"
+)
+
+
 def feed_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive missing air hours per cell: first and last missing hour and the run length.
 

@@ -39,3 +39,15 @@ def test_route_jobs_match_expected(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_route_jobs_odd_rows(spark, odd, name, sql):
     assert_same_rows(getattr(routes, name)(spark, odd), sql, odd)
+
+
+@pytest.mark.parametrize("job,name", [(routes.read_routes, "route_stops"), (routes.resample_routes, "route_grid")])
+def test_every_route_is_kept_or_rejected(spark, sf001, monkeypatch, job, name):
+    folders = {}
+    monkeypatch.setattr(routes, "work_dir", lambda s, n, made=routes.work_dir: folders.setdefault(n, made(s, n)))
+    kept = {r.route_id for r in job(spark, sf001).select("route_id").distinct().collect()}
+    rejected = {r.route_id: r.reason for r in spark.read.parquet(f"{folders[name]}/rejected").collect()}
+    status = {r.route_id: r.status for r in routes.route_validation(spark, sf001).collect()}
+    assert "unparsable" in rejected.values() and not kept & set(rejected)
+    assert kept | set(rejected) == set(status)
+    assert all(status[route] == reason for route, reason in rejected.items())

@@ -20,14 +20,14 @@ from transitlake.functions import (
     seconds_of_day as seconds_expr,
 )
 from transitlake.jobs import expected_sql as X
+from transitlake.jobs.common import landed_hours
 from transitlake.operators import lookup, trajectory
 from transitlake.operators.spatial import physical_stops as group_stops
 from transitlake.plans import exposure, positions as plan
-from transitlake.jobs.common import landed_hours
-from transitlake.runtime import work_dir
+from transitlake.runtime import work_dir, written
 from transitlake.schemas import PING_RECORD_SCHEMA
 from transitlake.sources import read_input
-from transitlake.sources.routes import read_routes as parse_routes
+from transitlake.sources.routes import read_routes as parse_routes, unparsable_routes, with_parsed_stops
 from transitlake.tables.jsonl import read_jsonl, write_jsonl as append_jsonl
 
 W = X.ROUTE_QUERY_CTES
@@ -45,17 +45,39 @@ def _places(spark, data_dir):
     return lookup.refresh_place_names(read_input(spark, data_dir, "place_responses"))
 
 
-def read_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every timetabled stop with its 0-based array position as seq."""
+def _stops(spark, data_dir):
     return parse_routes(_route_files(spark, data_dir))
 
 
+def _grid(spark, data_dir):
+    return plan.resampled(_route_files(spark, data_dir))
+
+
+def _parsed_files(spark, data_dir):
+    """The route files with their stops, parsed once for the results and the rejects."""
+    return written(with_parsed_stops(_route_files(spark, data_dir)).drop("body"), "parsed_routes")
+
+
+def _with_rejects(kept: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    """Writes kept rows and rejects to two folders side by side, and reads the kept ones back."""
+    out = work_dir(kept.sparkSession, name)
+    kept.write.parquet(f"{out}/kept")
+    rejected.write.parquet(f"{out}/rejected")
+    return kept.sparkSession.read.schema(kept.schema).parquet(f"{out}/kept")
+
+
+def read_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every timetabled stop with its 0-based array position as seq; files that do not parse are listed beside the stops."""
+    files = _parsed_files(spark, data_dir)
+    return _with_rejects(parse_routes(files), unparsable_routes(files), "route_stops")
+
+
 READ_ROUTES_SQL = W + " SELECT route_id, seq, stopId, stopName, stopLat, stopLon, datetime, tags_name, stop_ts FROM route_stops"
 
 
 def route_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stop's seconds since the first stop of its route."""
-    return trajectory.route_offsets(read_routes(spark, data_dir)).select("route_id", "seq", "offset_s")
+    return trajectory.route_offsets(_stops(spark, data_dir)).select("route_id", "seq", "offset_s")
 
 
 ROUTE_OFFSETS_SQL = W + " SELECT route_id, seq, offset_us / 1e6 AS offset_s FROM route_offsets"
@@ -80,8 +102,11 @@ ROUTE_VALIDATION_SQL = W + " SELECT route_id, file_name, stops, status FROM rout
 
 
 def resample_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid route on a 30-second grid of interpolated positions."""
-    return plan.resampled(_route_files(spark, data_dir))
+    """Every valid route on a 30-second grid of interpolated positions; other routes are listed beside it with the reason."""
+    files = _parsed_files(spark, data_dir)
+    rejected = trajectory.route_status(files).where("status <> 'ok'").select("route_id", "file_name", F.col("status").alias("reason"))
+    # One stop gives no segment and so no position.
+    return _with_rejects(plan.resampled(files), rejected, "route_grid")
 
 
 RESAMPLE_ROUTES_SQL = W + " SELECT route_id, elapsed_s, ts, lat, lon FROM resampled"
@@ -170,7 +195,7 @@ TO_PING_RECORDS_SQL = W + " " + PING_RECORDS_SELECT + "positions"
 
 def ride_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The air over each whole ride that some probe belongs to, from first stop to last."""
-    return exposure.ride_exposure(_probes(spark, data_dir), resample_routes(spark, data_dir), landed_hours(spark, data_dir, "air"))
+    return exposure.ride_exposure(_probes(spark, data_dir), _grid(spark, data_dir), landed_hours(spark, data_dir, "air"))
 
 
 RIDE_EXPOSURE_SQL = "WITH " + ", ".join([X.FEED_HOURS_CTES, X.ROUTE_CTES, X.RESAMPLE_CTES]) + (
@@ -187,7 +212,7 @@ RIDE_EXPOSURE_SQL = "WITH " + ", ".join([X.FEED_HOURS_CTES, X.ROUTE_CTES, X.RESA
 
 def physical_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timetabled stop record with the physical stop it belongs to: records at most 25 m apart, also through others."""
-    return group_stops(read_routes(spark, data_dir))
+    return group_stops(_stops(spark, data_dir))
 
 
 PHYSICAL_STOPS_SQL = "WITH RECURSIVE " + X.ROUTE_CTES + (
@@ -294,7 +319,7 @@ REFRESH_PLACE_NAMES_SQL = W + " SELECT lat_key, lon_key, name, fetched_at FROM p
 
 
 def _resampled_keys(spark, data_dir):
-    return lookup.with_coordinate_keys(resample_routes(spark, data_dir), "lat", "lon")
+    return lookup.with_coordinate_keys(_grid(spark, data_dir), "lat", "lon")
 
 
 def lookup_places(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,8 +66,8 @@ def read_routes(route_files: DataFrame) -> DataFrame:
 
 def unparsable_routes(route_files: DataFrame) -> DataFrame:
     """Route files whose body is not a JSON array of objects, by file_name."""
+    parsed = route_files if "stops" in route_files.columns else with_parsed_stops(route_files)
     return (
-        with_parsed_stops(route_files)
-        .where(F.col("stops").isNull())
+        parsed.where(F.col("stops").isNull())
         .select("route_id", "file_name", F.lit("unparsable").alias("reason"))
     )

@@ -37,7 +37,7 @@ def _plain(rows, cols):
 def delivery(spark, sf0001):
     """Four ping files of the small tables: the second keeps no row, the first gets a repeated row."""
     pings = read_input(spark, sf0001, "pings").where(F.col("source_file").endswith(".csv"))
-    classified = classify_pings(pings, landed_hours(spark, sf0001, "air"), landed_hours(spark, sf0001, "weather"), f"{tempfile.mkdtemp()}/outcomes")
+    classified = classify_pings(pings, landed_hours(spark, sf0001, "air"), landed_hours(spark, sf0001, "weather"))
     per_file = classified.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("reject_reason").isNull()).alias("kept")
     )
@@ -65,7 +65,7 @@ def _expected(spark, sf0001, names, rows):
     data = [tuple(r[c] for c in COLUMNS) + (n,) for n in names for r in rows[n]]
     schema = T.StructType([*PING_CSV_SCHEMA.fields, T.StructField("source_file", T.StringType())])
     pings = spark.createDataFrame(data, schema)
-    table, _ = enrich_pings(pings, landed_hours(spark, sf0001, "air"), landed_hours(spark, sf0001, "weather"))
+    table, _ = enrich_pings(pings, landed_hours(spark, sf0001, "air"), landed_hours(spark, sf0001, "weather"), f"{tempfile.mkdtemp()}/outcomes")
     return table
 
 

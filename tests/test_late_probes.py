@@ -1,5 +1,6 @@
 """Late probes and enriched positions over several files and restarts, against plain loops and the one-file result."""
 
+import json
 import os
 import random
 from datetime import datetime, timedelta, timezone
@@ -9,7 +10,7 @@ import pytest
 from transitlake.jobs import streams
 from transitlake.jobs.common import landed_hours
 from transitlake.jobs.routes import _places, _route_files
-from transitlake.schemas import ARRIVAL_SCHEMA, PROBE_SCHEMA
+from transitlake.schemas import AIR_MEASURES, ARRIVAL_SCHEMA, PROBE_SCHEMA, WEATHER_MEASURES
 from transitlake.streaming import late_probes
 from transitlake.streaming import positions as stream
 
@@ -67,3 +68,31 @@ def test_enriched_positions_over_restarts(spark, sf0001, tmp_path):
         stream.start_positions(found, f"{tmp_path}/data", f"{tmp_path}/checkpoint", available_now=True).awaitTermination()
     rows = lambda df: sorted(map(str, df.collect()))
     assert rows(spark.read.parquet(f"{tmp_path}/data")) == rows(streams.stream_enriched_positions(spark, sf0001))
+
+
+@pytest.fixture
+def probe_folders(spark, tmp_path):
+    """Made-up tables, all stored as folders; the later half of the probes lies in the first file."""
+    write = lambda rows, schema, name: spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+    stops = [{"stopId": str(i), "stopName": "S", "stopLat": 21.0 + i / 1000, "stopLon": 105.8, "datetime": f"2025-10-01T{7 + i:02d}:00:00+07:00"} for i in range(5)]
+    write([("r", "r.json", json.dumps(stops), T0)], "route_id string, file_name string, body string, modified_at timestamp", "route_files")
+    write([(1, 0, 0, 404, "", T0)], "response_id long, lat_key long, lon_key long, status int, body string, fetched_at timestamp", "place_responses")
+    start, hours = int(T0.timestamp()), [1.0] * 4
+    for feed, measures in (("air", AIR_MEASURES), ("weather", WEATHER_MEASURES)):
+        columns = ", ".join(f"{m} array<float>" for m in measures)
+        schema = f"response_id long, lat_key long, lon_key long, fetched_at timestamp, start_s long, end_s long, step_s long, {columns}"
+        write([(1, 2100, 10580, T0, start, start + 4 * 3600, 3600, *[hours] * len(measures))], schema, f"{feed}_responses")
+    # Probes 0 and 1 come last, when one over an hour ahead of them has been seen.
+    rows = [(i, "r", T0, T0 + timedelta(minutes=30 * i), T0 + timedelta(minutes=30 * i if i > 1 else 170)) for i in range(6)]
+    for part in (rows[3:], rows[:3]):
+        write([r[:4] for r in part], PROBE_SCHEMA, "probes")
+        write(part, ARRIVAL_SCHEMA, "probe_arrivals")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize(
+    "job,ids",
+    [("late_probe_positions", range(2, 6))],
+)
+def test_streams_read_tables_of_several_files(spark, probe_folders, job, ids):
+    assert sorted(r.probe_id for r in getattr(streams, job)(spark, probe_folders).collect()) == list(ids)

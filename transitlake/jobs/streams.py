@@ -9,6 +9,7 @@ from transitlake.jobs import expected_sql as X
 from transitlake.jobs.common import landed_hours
 from transitlake.runtime import work_dir
 from transitlake.schemas import PING_RECORD_SCHEMA
+from transitlake.sources import input_pattern
 from transitlake.streaming import late_probes
 from transitlake.streaming import positions as stream
 from transitlake.tables.jsonl import read_jsonl
@@ -50,7 +51,7 @@ STREAM_POSITIONS_JSONL_SQL = (
 
 def late_probe_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate probes as they arrive, out of order; those more than an hour behind what was seen before give no row."""
-    arrivals = late_probes.read_arrivals(spark, data_dir, file_pattern="probe_arrivals.parquet")
+    arrivals = late_probes.read_arrivals(spark, input_pattern(data_dir, "probe_arrivals"), max_files=None)
     out = work_dir(spark, "late_positions")
     late_probes.start_late_positions(arrivals, _route_files(spark, data_dir), _places(spark, data_dir), out).awaitTermination()
     return spark.read.parquet(f"{out}/data").select(*late_probes.LATE_POSITION_COLUMNS)

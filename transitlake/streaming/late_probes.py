@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from transitlake.plans.positions import POSITION_COLUMNS, positions_streaming, static_segments
 from transitlake.runtime import cut_lineage
 from transitlake.schemas import ARRIVAL_SCHEMA
+from transitlake.sources import file_stream
 
 MICROS = 1_000_000
 STATE = T.StructType([T.StructField(n, T.LongType()) for n in ("arrived_us", "before_us", "at_us")])
@@ -72,10 +73,12 @@ def _state_after(spark: SparkSession, folder: str, batch_id: int) -> tuple | Non
     return tuple(rows[0]) if rows and rows[0].arrived_us is not None else None
 
 
-def read_arrivals(spark: SparkSession, folder: str, file_pattern: str = "*.parquet", max_files: int = 1) -> DataFrame:
-    """Probes with their arrival time, from files that arrive in a folder in that order."""
-    stream = spark.readStream.schema(ARRIVAL_SCHEMA).option("pathGlobFilter", file_pattern)
-    return stream.option("maxFilesPerTrigger", max_files).parquet(folder)
+def read_arrivals(spark: SparkSession, folder: str, file_pattern: str = "*.parquet", max_files: int | None = 1) -> DataFrame:
+    """Probes with their arrival time, from files that arrive in a folder in that order.
+
+    Without max_files a batch takes all files that are there, whose order then does not matter.
+    """
+    return file_stream(spark, ARRIVAL_SCHEMA, file_pattern, max_files).parquet(folder)
 
 
 def start_late_positions(arrivals: DataFrame, route_files: DataFrame, places: DataFrame, out: str, delay_s: float = 3600,

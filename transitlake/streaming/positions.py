@@ -18,18 +18,14 @@ from transitlake.plans.enrich import DEFAULT_TOLERANCE_S, observation_ranges
 from transitlake.plans.positions import positions_streaming, static_segments, to_ping_records
 from transitlake.runtime import written
 from transitlake.schemas import CELL, MEASURES, PROBE_SCHEMA
+from transitlake.sources import file_stream
 
 TICK = "30 seconds"
 
 
-def read_probe_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet", max_files: int = 1) -> DataFrame:
-    """Probe rows from Parquet files arriving in a folder, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(PROBE_SCHEMA)
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+def read_probe_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet", max_files: int | None = 1) -> DataFrame:
+    """Probe rows from Parquet files arriving in a folder, a few files per micro-batch (None: all that are there)."""
+    return file_stream(spark, PROBE_SCHEMA, file_pattern, max_files).parquet(folder)
 
 
 def stream_positions(probes: DataFrame, route_files: DataFrame, places: DataFrame) -> DataFrame:

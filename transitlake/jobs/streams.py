@@ -16,7 +16,7 @@ from transitlake.tables.jsonl import read_jsonl
 
 
 def _probe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream.read_probe_stream(spark, data_dir, file_pattern="probes.parquet")
+    return stream.read_probe_stream(spark, input_pattern(data_dir, "probes"), max_files=None)
 
 
 def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def probe_folders(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job,ids",
-    [("stream_positions", range(6)), ("late_probe_positions", range(2, 6))],
+    [("stream_positions", range(6)), ("stream_enriched_positions", range(6)), ("late_probe_positions", range(2, 6))],
 )
 def test_streams_read_tables_of_several_files(spark, probe_folders, job, ids):
     assert sorted(r.probe_id for r in getattr(streams, job)(spark, probe_folders).collect()) == list(ids)

@@ -117,3 +117,17 @@ def test_rejected_pings_lie_beside_the_loads(spark, odd):
     left = spark.read.parquet(f"{path}/_outcomes/rejected=true").count()
     assert left == rejected.count() > 0
     assert left + spark.read.parquet(path).count() == enrichment.read_pings(spark, odd).count()
+
+
+def counted(monkeypatch, module, name):
+    """The calls of a module's function, which goes on working."""
+    calls, run = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *args: (calls.append(args), run(*args))[1])
+    return calls
+
+
+def test_a_refresh_enriches_the_pings_once(spark, sf0001, monkeypatch):
+    matched, written = counted(monkeypatch, refresh, "classify_with"), counted(monkeypatch, refresh, "written")
+    assert enrichment.refresh_sensor_table(spark, sf0001).count() > 0
+    # Once for the first table and once for its refresh; all later steps read the rows written then.
+    assert len(matched) == len(written) == 2

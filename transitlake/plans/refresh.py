@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from transitlake.operators.ranking import rank_distinct
 from transitlake.plans.enrich import classify_with, sensor_rows, split_failed
-from transitlake.runtime import cut_lineage
+from transitlake.runtime import cut_lineage, written
 from transitlake.schemas import MEASURES, PING_FIELDS, SENSOR_COLUMNS
 from transitlake.tables.sensor import LOAD, read_table, write_loads
 
@@ -28,8 +28,9 @@ def _register(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _kept(pings: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The table rows of all kept pings, written once for the steps that read them."""
     kept, _ = split_failed(classify_with(pings, ranges))
-    return sensor_rows(kept)
+    return written(sensor_rows(kept), "enriched_rows")
 
 
 def _write(rows: DataFrame, files: DataFrame, path: str) -> None:
@@ -87,7 +88,8 @@ def refresh_table(pings: DataFrame, ranges: DataFrame, path: str) -> DataFrame:
     spark = pings.sparkSession
     files = _register(spark, path)
     stored = _hashes(LOAD, read_table(spark, path)).join(files, LOAD).drop(LOAD)
-    now = _hashes(FILE, _kept(pings, ranges)).withColumnRenamed(FILE, "_file")
+    enriched = _kept(pings, ranges)
+    now = _hashes(FILE, enriched).withColumnRenamed(FILE, "_file")
     differs = F.lit(False)
     for c in ("rows", "one", "two"):
         differs = differs | ~now[c].eqNullSafe(stored[c])
@@ -102,7 +104,7 @@ def refresh_table(pings: DataFrame, ranges: DataFrame, path: str) -> DataFrame:
         numbered.write.mode("append").parquet(f"{path}/{REGISTER}")
         files = _register(spark, path)
     touched = files.join(changed, FILE)
-    rows = _kept(pings.join(changed, FILE, "left_semi"), ranges)
+    rows = enriched.join(changed, FILE, "left_semi")
     # The old rows are read before their loads are replaced.
     report = cut_lineage(_changes(read_table(spark, path).join(touched, LOAD), rows))
     _write(rows, touched, path)

@@ -131,3 +131,9 @@ def test_a_refresh_enriches_the_pings_once(spark, sf0001, monkeypatch):
     assert enrichment.refresh_sensor_table(spark, sf0001).count() > 0
     # Once for the first table and once for its refresh; all later steps read the rows written then.
     assert len(matched) == len(written) == 2
+
+
+def test_registering_twice_is_over_the_same_files(spark, sf0001, monkeypatch):
+    built, registered = counted(monkeypatch, lake, "build_sensor_table"), counted(monkeypatch, lake.publish, "register_table")
+    assert lake.register_table(spark, sf0001).count() > 0
+    assert len(built) == 1 and len(registered) == 2 and registered[0] == registered[1]

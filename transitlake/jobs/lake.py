@@ -127,16 +127,16 @@ def publish_sensor_table(spark: SparkSession, data_dir: str, file_format: str =
     return spark.sql(f"SELECT {', '.join(SENSOR_COLUMNS)} FROM {TABLE}")
 
 
-def _registered(spark: SparkSession, data_dir: str) -> None:
+def _registered(spark: SparkSession, data_dir: str, times: int = 1) -> None:
     path, _ = build_sensor_table(spark, data_dir)
-    publish.create_schema(spark, NAMESPACE)
-    publish.register_table(spark, TABLE, path)
+    for _ in range(times):
+        publish.create_schema(spark, NAMESPACE)
+        publish.register_table(spark, TABLE, path)
 
 
 def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the table over its load-partitioned files (twice, harmlessly) and count rows per load with SQL."""
-    _registered(spark, data_dir)
-    _registered(spark, data_dir)
+    _registered(spark, data_dir, times=2)
     return spark.sql(f"SELECT load_id, count(*) AS rows FROM {TABLE} GROUP BY load_id")
 
 

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from expected_rows import assert_same_rows
 
+from transitlake.functions import format_tags, parse_tags
 from transitlake.jobs import enrichment, lake
 from transitlake.operators.spatial import snap_to_stops
 from transitlake.operators.temporal import nearest_ranges
@@ -137,3 +138,12 @@ def test_registering_twice_is_over_the_same_files(spark, sf0001, monkeypatch):
     built, registered = counted(monkeypatch, lake, "build_sensor_table"), counted(monkeypatch, lake.publish, "register_table")
     assert lake.register_table(spark, sf0001).count() > 0
     assert len(built) == 1 and len(registered) == 2 and registered[0] == registered[1]
+
+
+def test_tags_are_read_once_for_each_row(spark, capsys):
+    """Made-up tags; a name that is asked for twice would be parsed twice."""
+    rows = spark.createDataFrame([("{'name': 'A'}",), ('{"name": "B"}',), ("{}",), (None,)], "tags string")
+    found = rows.select(format_tags(parse_tags("tags")).alias("tags"))
+    assert [r.tags for r in found.collect()] == ['{"name":"A"}', '{"name":"B"}', None, None]
+    found.explain()
+    assert capsys.readouterr().out.count("from_json") == 1

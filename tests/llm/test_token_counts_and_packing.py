@@ -102,3 +102,12 @@ def test_crossover_keeps_every_piece_once_and_improves():
     assert max(sum(lengths[i] for i in b) for b in child) <= 2048
     best = packing.evolve([first], lengths, 2048, rng)[0]
     assert len(best) <= len(first)
+
+
+def test_evolution_goes_on_until_it_finds_a_better_packing():
+    """Made-up lengths that best fit alone does not pack well."""
+    lengths = np.random.default_rng(2).integers(400, 1000, 1000).tolist()
+    first = packing.best_fit([], list(range(1000)), lengths, 2048)
+    best = min((packing.evolve([], lengths, 2048, np.random.default_rng(seed))[0] for seed in range(packing.ISLANDS)), key=len)
+    assert sorted(i for b in best for i in b) == list(range(1000))
+    assert len(best) < len(first)

@@ -22,7 +22,7 @@ from transitlake.llm.tables import saved
 from transitlake.llm.tokens import PieceEncoder, tokenizer_path
 from transitlake.llm.words import text_slices
 
-SHARD_PIECES, ISLANDS, EPOCHS, GENERATIONS, POPULATION = 8192, 2, 2, 4, 3
+SHARD_PIECES, ISLANDS, EPOCHS, GENERATIONS, POPULATION = 8192, 4, 3, 20, 10
 
 Packing = list[list[int]]
 
@@ -68,21 +68,28 @@ def crossover(giver: Packing, taker: Packing, lengths: list[int], capacity: int,
 
 
 def evolve(population: list[Packing], lengths: list[int], capacity: int, rng: np.random.Generator) -> list[Packing]:
-    """Some generations of crossover; it stops once the best packing reaches the lower bound."""
+    """Generations of crossover, best packing first; it stops once that reaches the lower bound.
+
+    A child as fit as a member it would stand beside is left out, so that the population stays mixed.
+    """
     least = -(-sum(lengths) // capacity)
-    while len(population) < POPULATION:
+    ranked = sorted((fitness(p, lengths), k, p) for k, p in enumerate(population))
+    while len(ranked) < POPULATION and not (ranked and ranked[0][0][0] == least):
         order = rng.permutation(len(lengths)).tolist()
-        head = len(order) * len(population) // (2 * POPULATION)
+        head = len(order) * len(ranked) // (2 * POPULATION)
         start = best_fit([], order[:head], lengths, capacity)
-        population.append(best_fit(start, order[head:], lengths, capacity))
-    for _ in range(GENERATIONS):
-        population.sort(key=lambda p: fitness(p, lengths))
-        if len(population[0]) == least:
+        packing = best_fit(start, order[head:], lengths, capacity)
+        insort(ranked, (fitness(packing, lengths), len(ranked), packing))
+    for k in range(GENERATIONS):
+        if ranked[0][0][0] == least:
             break
-        giver, taker = rng.choice(len(population), 2, replace=False)
-        population.append(crossover(population[giver], population[taker], lengths, capacity, rng))
-        population = sorted(population, key=lambda p: fitness(p, lengths))[:POPULATION]
-    return population
+        giver, taker = rng.choice(len(ranked), 2, replace=False)
+        child = crossover(ranked[giver][2], ranked[taker][2], lengths, capacity, rng)
+        fit = fitness(child, lengths)
+        if all(fit != other for other, _, _ in ranked):
+            insort(ranked, (fit, POPULATION + k, child))
+            del ranked[POPULATION:]
+    return [p for _, _, p in ranked]
 
 
 def _write(packing: Packing, n: int) -> bytes:
@@ -112,7 +119,7 @@ def _epoch(capacity: int, epoch: int):
                 lengths = np.frombuffer(row["lengths"], np.int32).tolist()
                 rng = np.random.default_rng([epoch, row["island"], abs(row["shard"])])
                 start = [_read(p) for p in (row["packing"], row["migrant"]) if p]
-                best = min(evolve(start, lengths, capacity, rng), key=lambda p: fitness(p, lengths))
+                best = evolve(start, lengths, capacity, rng)[0]
                 row |= {"packing": _write(best, len(lengths)), "n_sequences": len(best)}
                 yield pa.RecordBatch.from_pylist([{k: row[k] for k in ("shard", "island", "lengths", "packing", "n_sequences")}], SCHEMA)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from transitlake.llm.components import components
-from transitlake.llm.ngram_join import near_duplicate_documents, near_duplicate_groups
+from transitlake.llm.ngram_join import HELD_KEY, near_duplicate_documents, near_duplicate_groups, packed_keys
 
 
 def expected(rows, words, percent):
@@ -62,6 +62,17 @@ def test_perturbed_texts_match_all_pairs(spark, words, percent):
     assert found(near_duplicate_groups(docs, words, percent)) == expected(rows, words, percent)
 
 
+def test_sketch_keys_travel_packed(spark):
+    """Made-up texts of 400 words each: their thousands of keys take one row for each bin."""
+    rng = random.Random(2)
+    docs = spark.createDataFrame([(i, " ".join(f"w{rng.randrange(5000)}" for _ in range(400))) for i in range(50)], "doc_id long, text string").coalesce(1)
+    rows = packed_keys(docs, 5, 80, bins=7).collect()
+    assert sorted(r.bin for r in rows) == list(range(7))
+    held = np.concatenate([np.frombuffer(r.held, HELD_KEY) for r in rows])
+    assert len(held) > 2000
+    assert set(held["a"]) == set(range(50))
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr("transitlake.llm.ngram_join.BLOCK_DOCUMENTS", 20)
     rng = random.Random(1)

@@ -32,6 +32,11 @@ FEW_PARTS = 32
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 500_000
 # Bytes of text whose sets and keys are in memory at once.
 SLICE_BYTES = 3 << 19
+# Shingles of the documents for each bin of sketch keys, and the least number of bins.
+BIN_SHINGLES, LEAST_BINS = 1_000_000, 200
+# A sketch key with a document that has it, and two documents that share one.
+HELD_KEY = np.dtype([("key", np.uint64), ("a", np.int64), ("band", np.uint8)])
+TIE = np.dtype([("a", np.int64), ("b", np.int64), ("band", np.uint8)])
 
 
 def part_keys(sets: list[np.ndarray], parts: np.ndarray, tag: np.ndarray, depth: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -104,12 +109,24 @@ def set_signatures(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, sum_a long, sum_b long, sketch binary")
 
 
-def candidate_edges(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Edges (band, a, b) that connect all documents sharing a sketch key of a size band.
+def _in_bins(records: np.ndarray, hashes: np.ndarray, bins: int) -> pa.Array:
+    """The records dealt into bins by their hashes, each bin as one binary value."""
+    of = (hashes % np.uint64(bins)).astype(np.int64)
+    ends = np.cumsum(np.bincount(of, minlength=bins)) * records.itemsize
+    data = records[np.argsort(of, kind="stable")].tobytes()
+    return pa.Array.from_buffers(pa.binary(), bins, [None, pa.py_buffer(np.r_[0, ends].astype(np.int32).tobytes()), pa.py_buffer(data)])
 
-    Each slice of documents sends a key on only once, so a key that very many
-    documents share stays small; the others are tied to that first document at
-    once. Sorted partitions then tie the documents of each key to its first.
+
+def _out_of_bins(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def packed_keys(docs: DataFrame, words: int, percent: int, bins: int) -> DataFrame:
+    """(bin, held, ties): the sketch keys of docs, packed into one row for each slice of documents and bin of keys.
+
+    There are hundreds of keys for each document, far too many for rows of their
+    own. A slice sends a key on only once, so a key that very many documents share
+    stays small; the others are tied to that first document at once.
     """
 
     def emit(batches):
@@ -121,36 +138,33 @@ def candidate_edges(docs: DataFrame, words: int, percent: int) -> DataFrame:
             keys, owner, band = sketch_keys([sets[i] for i in full], percent)
             owner = ids[full[owner]]
             keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
+            held = np.empty(len(keys), HELD_KEY)
+            held["key"], held["a"], held["band"] = keys, owner[first], band[first]
             apart = owner != owner[first][which]
             tied = np.unique(np.stack([band[apart], owner[apart], owner[first][which][apart]]), axis=1)
-            key = np.concatenate([keys.view(np.int64), mix(tied[1].astype(np.uint64)).view(np.int64)])
-            other = pa.array(np.concatenate([np.zeros(len(keys), np.int64), tied[2]]), mask=np.arange(len(key)) < len(keys))
-            bands = np.concatenate([band[first], tied[0]]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(bands), pa.array(np.concatenate([owner[first], tied[1]])), other], ["key", "band", "a", "b"])
-
-    def tie(batches):
-        key, holder = None, None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys, docs_, known = batch.column("key").to_numpy(), batch.column("a").to_numpy(), batch.column("b")
-            ready = known.is_valid().to_numpy(zero_copy_only=False)
-            done = batch.filter(pa.array(ready)).select(["band", "a", "b"])
-            if done.num_rows:
-                yield done
-            keys, docs_, bands = keys[~ready], docs_[~ready], batch.column("band").to_numpy()[~ready]
-            if not len(keys):
-                continue
-            new = np.r_[keys[0] != key, keys[1:] != keys[:-1]]
-            first = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
-            low = np.where(first < 0, holder if holder is not None else 0, docs_[first])
-            key, holder = keys[-1], low[-1]
-            apart = low != docs_
-            if apart.any():
-                yield pa.RecordBatch.from_arrays([pa.array(c[apart]) for c in (bands, docs_, low)], ["band", "a", "b"])
+            ties = np.empty(tied.shape[1], TIE)
+            ties["band"], ties["a"], ties["b"] = tied
+            columns = [_in_bins(held, keys, bins), _in_bins(ties, mix(tied[1].astype(np.uint64)), bins)]
+            rows = pa.RecordBatch.from_arrays([pa.array(np.arange(bins, dtype=np.int32)), *columns], ["bin", "held", "ties"])
+            yield rows.filter(pa.compute.greater(pa.compute.add(*map(pa.compute.binary_length, columns)), 0))
+
+    return docs.select("doc_id", "text").mapInArrow(emit, "bin int, held binary, ties binary")
+
+
+def candidate_edges(docs: DataFrame, words: int, percent: int, bins: int) -> DataFrame:
+    """Edges (band, a, b) that connect all documents sharing a sketch key of a size band: each key's documents are tied to its first."""
+
+    def tie(table: pa.Table) -> pa.Table:
+        held, ties = _out_of_bins(table.column("held"), HELD_KEY), _out_of_bins(table.column("ties"), TIE)
+        held = held[np.argsort(held["key"], kind="stable")]
+        keys, owner = held["key"], held["a"]
+        new = np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
+        low = owner[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))]
+        apart = low != owner
+        found = [np.concatenate(c) for c in ((held["band"][apart], ties["band"]), (owner[apart], ties["a"]), (low[apart], ties["b"]))]
+        return pa.table({"band": found[0].astype(np.int32), "a": found[1], "b": found[2]})
 
-    keyed = docs.select("doc_id", "text").mapInArrow(emit, "key long, band int, a long, b long")
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(tie, "band int, a long, b long").distinct()
+    return packed_keys(docs, words, percent, bins).groupBy("bin").applyInArrow(tie, "band int, a long, b long").distinct()
 
 
 def _lowest_linked(linked: np.ndarray) -> np.ndarray:
@@ -261,7 +275,8 @@ def _groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     classes = saved(sized.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("sketch").alias("sketch")), "classes")
     rows, firsts = rows.drop("sketch"), classes.drop("sketch")
     first = rows.where("doc_id IS NOT NULL").join(firsts, same).select("doc_id", "first_id")
-    edges = candidate_edges(named, words, percent)
+    shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    edges = candidate_edges(named, words, percent, max(LEAST_BINS, shingles // BIN_SHINGLES))
     edges = edges.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b").select("band", F.col("first_a").alias("a"), F.col("first_b").alias("b"))
 
     about = ["component", "band", F.col("first_id").alias("doc_id"), *same, "copies"]

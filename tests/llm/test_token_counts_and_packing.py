@@ -111,3 +111,11 @@ def test_evolution_goes_on_until_it_finds_a_better_packing():
     best = min((packing.evolve([], lengths, 2048, np.random.default_rng(seed))[0] for seed in range(packing.ISLANDS)), key=len)
     assert sorted(i for b in best for i in b) == list(range(1000))
     assert len(best) < len(first)
+
+
+def test_packings_evolve_for_as_long_as_they_improve(monkeypatch):
+    """Each child here joins two sequences of its parent, so the best packing is many generations away."""
+    monkeypatch.setattr(packing, "crossover", lambda giver, *_: [giver[0] + giver[1], *giver[2:]])
+    apart = [[i] for i in range(100)]
+    best = packing.evolve([apart] * packing.POPULATION, [1] * 100, 100, np.random.default_rng(0))[0]
+    assert len(best) == 1

@@ -22,7 +22,9 @@ from transitlake.llm.tables import saved
 from transitlake.llm.tokens import PieceEncoder, tokenizer_path
 from transitlake.llm.words import text_slices
 
-SHARD_PIECES, ISLANDS, EPOCHS, GENERATIONS, POPULATION = 8192, 4, 3, 20, 10
+SHARD_PIECES, ISLANDS, EPOCHS, POPULATION = 8192, 4, 3, 10
+# An epoch ends once so many generations in a row have not improved the best packing.
+PATIENCE = 60
 
 Packing = list[list[int]]
 
@@ -68,7 +70,7 @@ def crossover(giver: Packing, taker: Packing, lengths: list[int], capacity: int,
 
 
 def evolve(population: list[Packing], lengths: list[int], capacity: int, rng: np.random.Generator) -> list[Packing]:
-    """Generations of crossover, best packing first; it stops once that reaches the lower bound.
+    """Generations of crossover, best packing first, until that reaches the lower bound or no longer improves.
 
     A child as fit as a member it would stand beside is left out, so that the population stays mixed.
     """
@@ -80,15 +82,17 @@ def evolve(population: list[Packing], lengths: list[int], capacity: int, rng: np
         start = best_fit([], order[:head], lengths, capacity)
         packing = best_fit(start, order[head:], lengths, capacity)
         insort(ranked, (fitness(packing, lengths), len(ranked), packing))
-    for k in range(GENERATIONS):
-        if ranked[0][0][0] == least:
-            break
+    born = idle = 0
+    while idle < PATIENCE and ranked[0][0][0] > least:
+        best = ranked[0][0]
         giver, taker = rng.choice(len(ranked), 2, replace=False)
         child = crossover(ranked[giver][2], ranked[taker][2], lengths, capacity, rng)
         fit = fitness(child, lengths)
         if all(fit != other for other, _, _ in ranked):
-            insort(ranked, (fit, POPULATION + k, child))
+            insort(ranked, (fit, POPULATION + born, child))
             del ranked[POPULATION:]
+        born += 1
+        idle = 0 if ranked[0][0] < best else idle + 1
     return [p for _, _, p in ranked]
 
 

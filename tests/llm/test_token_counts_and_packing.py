@@ -119,3 +119,14 @@ def test_packings_evolve_for_as_long_as_they_improve(monkeypatch):
     apart = [[i] for i in range(100)]
     best = packing.evolve([apart] * packing.POPULATION, [1] * 100, 100, np.random.default_rng(0))[0]
     assert len(best) == 1
+
+
+def test_small_gaps_do_not_cost_a_sequence():
+    """Made-up lengths of which best fit leaves some over, though the gaps in its sequences could hold them."""
+    lengths = np.minimum(2047, np.random.default_rng(10).lognormal(6.3, 0.9, 8000).astype(int) + 10)
+    least = -(-int(lengths.sum()) // 2048)
+    first = packing.best_fit([], list(range(8000)), lengths.tolist(), 2048)
+    child = packing.crossover(first, first, lengths.tolist(), 2048, np.random.default_rng(0))
+    assert sorted(i for b in child for i in b) == list(range(8000))
+    assert max(sum(lengths[i] for i in b) for b in child) <= 2048
+    assert (len(first), len(child)) == (least + 1, least)

@@ -3,8 +3,9 @@
 Pieces are dealt into shards. For each shard, islands evolve packings with a
 grouping genetic algorithm: a child takes whole well-filled sequences from one
 parent, keeps the other parent's sequences that share no piece with them, and
-places the displaced pieces by best fit. After each epoch an island passes its
-best packing on to the next.
+places the displaced pieces by best fit. If small gaps alone then keep it from
+the lower bound, sequences with gaps are filled anew. After each epoch an island
+passes its best packing on to the next.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_left, insort
+from collections.abc import Iterator, Sequence
+from itertools import chain
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
@@ -29,44 +33,105 @@ PATIENCE = 60
 Packing = list[list[int]]
 
 
-def best_fit(bins: Packing, pieces: list[int], lengths: list[int], capacity: int) -> Packing:
+# A sequence's room and number as one integer: room * NUMBERS + number.
+NUMBERS = 1 << 32
+
+
+def sums(packing: Packing, values: np.ndarray) -> np.ndarray:
+    """For each sequence, the sum of its pieces' values."""
+    ends = np.cumsum(np.fromiter(map(len, packing), np.int64, len(packing)))
+    pieces = np.fromiter(chain.from_iterable(packing), np.int64)
+    return np.diff(np.append(0, np.cumsum(values[pieces]))[ends], prepend=0)
+
+
+def best_fit(bins: Packing, pieces: list[int], lengths: Sequence[int], capacity: int) -> Packing:
     """Puts each piece, longest first, where it leaves the least room; opens a new sequence if it fits nowhere."""
-    bins = [list(b) for b in bins]
-    room = sorted((capacity - sum(lengths[i] for i in b), k) for k, b in enumerate(bins))
-    for i in sorted(pieces, key=lengths.__getitem__, reverse=True):
-        at = bisect_left(room, (lengths[i], -1))
+    bins, lengths, pieces = [list(b) for b in bins], np.asarray(lengths), np.asarray(pieces, np.int64)
+    pieces = pieces[np.argsort(-lengths[pieces], kind="stable")]
+    sizes = (lengths[pieces].astype(np.int64) * NUMBERS).tolist()
+    room = (capacity - sums(bins, lengths)) * NUMBERS + np.arange(len(bins))
+    # Sequences too full for the shortest piece are left out, which keeps the list of open ones short.
+    least = sizes[-1] if sizes else 0
+    room = np.sort(room[room >= least]).tolist()
+    for i, size in zip(pieces.tolist(), sizes, strict=True):
+        at = bisect_left(room, size)
         if at < len(room):
-            left, k = room.pop(at)
-            bins[k].append(i)
+            left = room.pop(at)
+            bins[left % NUMBERS].append(i)
         else:
-            left, k = capacity, len(bins)
+            left = capacity * NUMBERS + len(bins)
             bins.append([i])
-        insort(room, (left - lengths[i], k))
+        if left - size >= least:
+            insort(room, left - size)
     return bins
 
 
-def fitness(packing: Packing, lengths: list[int]) -> tuple[int, int]:
+def fitness(packing: Packing, lengths: Sequence[int]) -> tuple[int, int]:
     """Fewer sequences are better, then more uneven ones, which leave larger gaps to fill."""
-    return len(packing), -sum(sum(lengths[i] for i in b) ** 2 for b in packing)
-
-
-def crossover(giver: Packing, taker: Packing, lengths: list[int], capacity: int, rng: np.random.Generator) -> Packing:
+    return len(packing), -int((sums(packing, np.asarray(lengths)) ** 2).sum())
+
+
+def fill_up(pieces: list[int], lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
+    """Fills one sequence after another with the longest piece left and those others that leave the least room."""
+    rest = sorted(pieces, key=lengths.__getitem__, reverse=True)
+    sizes = [int(lengths[i]) for i in rest]
+    within = (2 << capacity) - 1
+    while rest:
+        # Pieces before this one are too long to stand beside the first.
+        start = max(1, bisect_left(sizes, sizes[0] - capacity, key=neg))
+        # Bit n of reached[k] tells whether the first piece and some of the next k from there have n tokens together.
+        reached = [1 << sizes[0]]
+        for at in range(start, len(sizes)):
+            if reached[-1] >> capacity:
+                break
+            reached.append((reached[-1] | reached[-1] << sizes[at]) & within)
+        total, own = reached[-1].bit_length() - 1, []
+        for k in range(len(reached) - 1, 0, -1):
+            if not reached[k - 1] >> total & 1:
+                total -= sizes.pop(start + k - 1)
+                own.append(rest.pop(start + k - 1))
+        sizes.pop(0)
+        yield [rest.pop(0), *own]
+
+
+def without_gaps(packing: Packing, lengths: np.ndarray, capacity: int) -> Packing:
+    """Meets the lower bound where gaps too small for any piece leave a packing one sequence above it.
+
+    The sequences with gaps are filled anew, together with as many full ones, those of the most and so the shortest pieces.
+    """
+    fill = sums(packing, lengths)
+    spare = (len(packing) - 1) * capacity - int(fill.sum())
+    if not 0 <= spare < capacity:
+        return packing
+    full = sorted((packing[k] for k in np.flatnonzero(fill == capacity).tolist()), key=len)
+    uneven = [packing[k] for k in np.flatnonzero(fill < capacity).tolist()]
+    stay = max(0, len(full) - len(uneven))
+    anew = full[:stay]
+    for b in fill_up(list(chain(*uneven, *full[stay:])), lengths, capacity):
+        spare -= capacity - int(lengths[b].sum())
+        if spare < 0:
+            return packing
+        anew.append(b)
+    return anew
+
+
+def crossover(giver: Packing, taker: Packing, lengths: Sequence[int], capacity: int, rng: np.random.Generator) -> Packing:
     """Injects well-filled sequences of one packing whole into the other."""
-    fill = np.array([sum(lengths[i] for i in b) for b in giver]) / capacity
+    lengths = np.asarray(lengths)
+    fill = sums(giver, lengths) / capacity
     chosen = np.flatnonzero(fill >= np.quantile(fill, 0.5))
-    injected = [giver[k] for k in chosen[rng.random(len(chosen)) < 0.3]]
-    inside = {i for b in injected for i in b}
-    kept, displaced = [], []
-    for b in taker:
-        if inside.isdisjoint(b):
-            kept.append(b)
-        else:
-            displaced += [i for i in b if i not in inside]
+    injected = [giver[k] for k in chosen[rng.random(len(chosen)) < 0.3].tolist()]
+    inside = np.zeros(len(lengths), bool)
+    inside[list(chain.from_iterable(injected))] = True
+    shared = sums(taker, inside) > 0
+    displaced = np.fromiter(chain.from_iterable(taker[k] for k in np.flatnonzero(shared).tolist()), np.int64)
+    displaced = displaced[~inside[displaced]].tolist()
     # The emptiest sequences are opened as well, so that their pieces can fill gaps elsewhere.
-    kept.sort(key=lambda b: sum(lengths[i] for i in b))
+    kept = np.flatnonzero(~shared)
+    kept = [taker[k] for k in kept[np.argsort(sums(taker, lengths)[kept], kind="stable")].tolist()]
     opened = len(kept) // 50 + 1
-    displaced += [i for b in kept[:opened] for i in b]
-    return best_fit(injected + kept[opened:], displaced, lengths, capacity)
+    displaced += chain.from_iterable(kept[:opened])
+    return without_gaps(best_fit(injected + kept[opened:], displaced, lengths, capacity), lengths, capacity)
 
 
 def evolve(population: list[Packing], lengths: list[int], capacity: int, rng: np.random.Generator) -> list[Packing]:
